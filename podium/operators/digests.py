@@ -28,12 +28,15 @@ def _speaker_list_label(speakers: str = "speakers"):
 def nest_session_speakers(rows: DataFrame) -> DataFrame:
     """One row per session with its speakers ordered by id (repeats kept).
 
-    Title and rate come from one of the session's rows (the least, so the
-    choice is stable). The per-session list is built with partial
-    aggregation, so the shuffle carries per-task lists, not single rows.
+    Title and rate are copies and may disagree between rows; they are
+    taken together from one row: the smallest title, and among rows with
+    that title the highest rate (null only if all are null), so the choice
+    does not depend on row order. The per-session list is built with
+    partial aggregation, so the shuffle carries per-task lists, not rows.
     """
+    choice = F.struct(F.col("title"), -F.coalesce(F.col("session_rate"), F.lit(float("-inf"))))
     nested = rows.groupBy("session_id").agg(
-        F.min(F.struct("title", "session_rate")).alias("_copy"),
+        F.min_by(F.struct("title", "session_rate"), choice).alias("_copy"),
         F.array_sort(F.collect_list(F.struct("speaker_id", "first_name", "last_name"))).alias("speakers"))
     return nested.select("session_id", F.col("_copy.title").alias("title"),
                          F.col("_copy.session_rate").alias("session_rate"), "speakers",

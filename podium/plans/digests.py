@@ -98,3 +98,27 @@ SELECT i.session_id, CASE WHEN s.id IS NOT NULL THEN s.title ELSE i.title END AS
        CASE WHEN s.id IS NOT NULL THEN s.session_rate ELSE i.session_rate END AS session_rate, i.speaker_id
 FROM session_speaker_info i LEFT JOIN sessions s ON s.id = i.session_id
 """
+
+
+NEST_SESSION_SPEAKERS_SQL = """
+WITH r AS (SELECT i.session_id, i.title, i.session_rate, i.speaker_id, s.first_name, s.last_name
+           FROM session_speaker_info i JOIN speaker s ON s.speaker_id = i.speaker_id),
+g AS (SELECT session_id,
+             arg_min({'title': title, 'session_rate': session_rate},
+                     (title, -coalesce(session_rate, '-inf'::DOUBLE))) AS c,
+             list_sort(list({'speaker_id': speaker_id, 'first_name': first_name, 'last_name': last_name})) AS speakers
+      FROM r GROUP BY session_id)
+SELECT session_id, c.title AS title, c.session_rate AS session_rate, speakers,
+       array_to_string(list_transform(speakers, lambda x: coalesce(x.first_name, '') || '''' || coalesce(x.last_name, '')),
+                       ', ') AS label_speakers
+FROM g
+"""
+
+TOP_SESSIONS_WITH_SPEAKERS_SQL = f"""
+WITH top AS (SELECT id, (row_number() OVER (ORDER BY session_rate DESC NULLS LAST, id))::INT AS rank
+             FROM sessions ORDER BY session_rate DESC NULLS LAST, id LIMIT 5),
+n AS ({NEST_SESSION_SPEAKERS_SQL})
+SELECT top.rank, n.session_id, n.title, n.session_rate, n.speakers,
+       'sessionTitle=''' || coalesce(n.title, '') || ''', presented by ' || n.label_speakers AS label
+FROM n JOIN top ON top.id = n.session_id
+"""

@@ -142,3 +142,34 @@ def export_reminders_text(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     write_text_lines(lines, folder)
     return spark.read.schema(T.StructType([T.StructField("line", T.StringType())])).option(
         "lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+
+
+def _strict_time_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END")
+
+
+PARSE_SCHEDULE_TIMES_SQL = f"""
+WITH p AS (SELECT id, {_strict_time_sql('start_time')} AS start_ts, {_strict_time_sql('end_time')} AS end_ts
+           FROM sessions)
+SELECT id, start_ts, end_ts,
+       CASE WHEN start_ts IS NULL THEN 'bad_start' WHEN end_ts IS NULL THEN 'bad_end'
+            WHEN end_ts <= start_ts THEN 'end_not_after_start' END AS problem
+FROM p
+"""
+
+ATTENDEE_SCHEDULE_SQL = f"""
+SELECT p.user_id, u.first_name, u.email, e.id AS event_id, e.title AS event_title, e.start_day,
+       s.id AS session_id, s.title AS session_title,
+       {_strict_time_sql('s.start_time')} AS start_time, {_strict_time_sql('s.end_time')} AS end_time
+FROM participant_session p JOIN sessions s ON s.id = p.session_id JOIN conf_events e ON e.id = s.event_id
+JOIN users u ON u.id = p.user_id
+"""
+
+EVENT_REMINDERS_NEXT_DAY_ONLY_SQL = """
+SELECT p.user_id, u.email, coalesce(upper(substr(u.first_name, 1, 1)) || substr(u.first_name, 2), '') AS greeting_name,
+       e.id AS event_id, e.start_day, s.id AS session_id
+FROM participant_session p JOIN sessions s ON s.id = p.session_id JOIN conf_events e ON e.id = s.event_id
+JOIN users u ON u.id = p.user_id
+WHERE e.start_day >= DATE '2025-06-09' AND e.start_day <= DATE '2025-06-10'
+"""

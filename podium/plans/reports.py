@@ -93,3 +93,25 @@ SELECT s.id, coalesce(a.n_events, 0) AS n_events, a.first_ts, a.last_ts, coalesc
        coalesce(p.n_votes, 0) AS n_votes, p.mean_rating
 FROM sessions s LEFT JOIN a ON a.session_id = s.id LEFT JOIN p ON p.session_id = s.id
 """
+
+
+SHARED_EMAIL_ADDRESSES_SQL = r"""
+WITH n AS (SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM users WHERE email IS NOT NULL)
+SELECT email, count(*) AS n_users, list_sort(list(id)) AS user_ids FROM n WHERE email <> ''
+GROUP BY email HAVING count(*) >= 2
+"""
+
+SESSION_OVERLAP_CONFLICTS_SQL = r"""
+WITH t AS (
+  SELECT id,
+    CASE WHEN regexp_matches(start_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(start_time, '%Y-%m-%d %H:%M:%S') END AS s,
+    CASE WHEN regexp_matches(end_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(end_time, '%Y-%m-%d %H:%M:%S') END AS e
+  FROM sessions),
+ok AS (SELECT * FROM t WHERE s IS NOT NULL AND e IS NOT NULL AND e > s),
+us AS (SELECT DISTINCT p.user_id, p.session_id, ok.s, ok.e FROM participant_session p JOIN ok ON ok.id = p.session_id)
+SELECT a.user_id, a.session_id AS session_a, b.session_id AS session_b,
+       floor(epoch_us(least(a.e, b.e)) / 60000000 - epoch_us(greatest(a.s, b.s)) / 60000000)::BIGINT AS overlap_minutes
+FROM us a JOIN us b ON a.user_id = b.user_id AND a.session_id < b.session_id AND a.s < b.e AND b.s < a.e
+"""
