@@ -36,15 +36,23 @@ def with_message_ids(messages: DataFrame, kind: str, run_key: str) -> DataFrame:
 
 
 def new_messages(messages: DataFrame, outbox_path: str) -> DataFrame:
-    """The messages an append would add: one per id, none the outbox holds."""
+    """The messages an append would add: one per id, none the outbox holds.
+
+    The (kind, run key) pairs of a write are a handful of values; they are
+    read once and become literal partition filters, so the existing-id
+    check lists and reads only those outbox partitions.
+    """
     spark = messages.sparkSession
     unique = messages.dropDuplicates(["message_id"])
     if not path_exists(spark, outbox_path):
         return unique
-    kinds_and_keys = messages.select("kind", "run_key")
-    existing = (spark.read.parquet(outbox_path)
-                .join(kinds_and_keys.distinct(), ["kind", "run_key"], "left_semi")
-                .select("message_id"))
+    pairs = [(r["kind"], r["run_key"]) for r in messages.select("kind", "run_key").distinct().collect()]
+    if not pairs:
+        return unique
+    wanted = F.lit(False)
+    for kind, run_key in pairs:
+        wanted = wanted | ((F.col("kind") == F.lit(kind)) & (F.col("run_key") == F.lit(run_key)))
+    existing = spark.read.parquet(outbox_path).where(wanted).select("message_id")
     return unique.join(existing, "message_id", "left_anti")
 
 
@@ -65,3 +73,22 @@ def read_outbox(spark, outbox_path: str, kind: str | None = None, run_key: str |
     if run_key is not None:
         df = df.where(F.col("run_key") == run_key)
     return df
+
+
+DELIVERY_STATUS = "message_id string, delivered boolean, detail string"
+
+
+def deliver(messages: DataFrame, transport) -> DataFrame:
+    """Hand messages to a caller's transport in Arrow batches; one status per message.
+
+    ``transport`` receives a pandas DataFrame of messages (``message_id``,
+    ``email``, ``subject``, ``body``, ...) and returns a DataFrame with
+    ``message_id``, ``delivered`` and ``detail``. It runs inside the tasks,
+    so delivery is parallel and the Spark driver never holds the messages.
+    Statuses are meant to be appended next to the outbox; a message without
+    a delivered status is sent again by the next run (at least once).
+    """
+    def run(batches):
+        for batch in batches:
+            yield transport(batch)[["message_id", "delivered", "detail"]]
+    return messages.mapInPandas(run, DELIVERY_STATUS)
