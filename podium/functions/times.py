@@ -39,3 +39,12 @@ def on_or_after_day_of(start_day: Column | str, as_of: str) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, as a double (microsecond exact)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds of a ``timestamp_ntz`` since 1970-01-01 00:00, as wall-clock
+    arithmetic: no session time zone (and no daylight-saving jump) applies."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)

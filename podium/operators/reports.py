@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from podium.functions.times import parse_schedule_time
+from podium.functions.times import ntz_micros, parse_schedule_time
 from podium.operators.ratings import vote_stats
 
 
@@ -186,7 +186,7 @@ def session_overlap_conflicts(participant_session: DataFrame, sessions: DataFram
     width = bucket_minutes * 60 * 1_000_000
 
     def bucket(ts):
-        return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(width)).cast("bigint")
+        return F.floor(ntz_micros(ts) / F.lit(width)).cast("bigint")
 
     buckets = times.select("session_id", "s", "e", F.explode(F.sequence(
         bucket(F.col("s")), bucket(F.col("e") - F.expr("INTERVAL 1 MICROSECOND")))).alias("b"))
@@ -200,5 +200,5 @@ def session_overlap_conflicts(participant_session: DataFrame, sessions: DataFram
                         & (bucket(start) == F.col("a.b")))
             .select(F.col("a.user_id").alias("user_id"), F.col("a.session_id").alias("session_a"),
                     F.col("b.session_id").alias("session_b"),
-                    F.floor((F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp")))
-                            / F.lit(60_000_000)).cast("bigint").alias("overlap_minutes")))
+                    F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000)).cast("bigint")
+                    .alias("overlap_minutes")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
 from podium.functions.text import csv_line
 from podium.functions.times import parse_schedule_time
@@ -140,8 +139,9 @@ def export_reminders_text(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     lines = formatted.select(csv_line(*EXPORT_FIELDS).alias("line"))
     folder = folder or fresh_work_dir(spark, "reminder_export")
     write_text_lines(lines, folder)
-    return spark.read.schema(T.StructType([T.StructField("line", T.StringType())])).option(
-        "lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+    # A quoted field may hold a line feed, so the lines are returned as
+    # computed rather than split again from the files.
+    return lines
 
 
 def _strict_time_sql(col: str) -> str:

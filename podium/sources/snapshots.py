@@ -79,3 +79,14 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def append_by_schema(df: DataFrame, schema, path: str) -> None:
+    """Append rows conformed to ``schema``: columns matched by name, cast to
+    the declared types, missing nullable columns filled with null."""
+    from pyspark.sql import functions as F
+    present = set(df.columns)
+    conformed = df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+    append(conformed, path)

@@ -47,3 +47,13 @@ def test_sql_file_with_bound_parameters(spark, data_root, scratch):
     register_tables(spark, f"{data_root}/sf0.001", ["speaker_ratings"])
     rows = run_sql_file(spark, path, {"sid": 1}).collect()
     assert len(rows) == 1 and rows[0]["speaker_id"] == 1
+
+
+def test_append_by_schema_conforms_columns(spark, scratch):
+    from podium.schemas import TABLES
+    from podium.sources.snapshots import append_by_schema
+    path = f"{scratch}/participant_session"
+    append_by_schema(spark.createDataFrame([(1, 21)], "user_id int, session_id int"), TABLES["participant_session"], path)
+    rows = spark.read.parquet(path).collect()
+    assert [tuple(r) for r in rows] == [(1, 21, None)]
+    assert spark.read.parquet(path).schema == TABLES["participant_session"]
