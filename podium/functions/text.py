@@ -37,6 +37,13 @@ def fill_template(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+def strip_whitespace(c: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` only
+    removes spaces)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First and last name joined by one space; null parts are empty."""
     return F.concat(blank_if_null(first), F.lit(" "), blank_if_null(last))

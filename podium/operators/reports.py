@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from podium.functions.text import strip_whitespace
 from podium.functions.times import ntz_micros, parse_schedule_time
-from podium.operators.ratings import vote_stats
 
 
 def _zero(c: str):
@@ -96,11 +96,7 @@ def session_rating_distribution(participant_session: DataFrame) -> DataFrame:
     The session total is a second aggregate over the already-small
     per-value counts, not over the votes.
     """
-    per_value = (participant_session.where(F.col("rating").isNotNull())
-                 .groupBy("session_id", "rating").agg(F.count(F.lit(1)).alias("n")))
-    totals = per_value.groupBy("session_id").agg(F.sum("n").alias("_total"))
-    return (per_value.join(totals, "session_id")
-            .select("session_id", "rating", "n", (F.col("n") / F.col("_total")).alias("share")))
+    return rating_distribution(participant_session, "session_id")
 
 
 def event_rating_summary(conf_events: DataFrame, sessions: DataFrame, participant_session: DataFrame) -> DataFrame:
@@ -124,7 +120,7 @@ def event_rating_summary(conf_events: DataFrame, sessions: DataFrame, participan
 
 def shared_email_addresses(users: DataFrame) -> DataFrame:
     """Normalized addresses (trimmed, lower case) held by two or more users."""
-    normalized = F.lower(F.trim(F.col("email")))
+    normalized = F.lower(strip_whitespace("email"))
     return (users.where(F.col("email").isNotNull()).select("id", normalized.alias("email"))
             .where(F.col("email") != "")
             .groupBy("email").agg(F.count(F.lit(1)).alias("n_users"),
@@ -202,3 +198,32 @@ def session_overlap_conflicts(participant_session: DataFrame, sessions: DataFram
                     F.col("b.session_id").alias("session_b"),
                     F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000)).cast("bigint")
                     .alias("overlap_minutes")))
+
+
+def rating_distribution(votes: DataFrame, key: str) -> DataFrame:
+    """Votes per (key, value) and their share of the key's votes."""
+    per_value = (votes.where(F.col("rating").isNotNull())
+                 .groupBy(key, "rating").agg(F.count(F.lit(1)).alias("n")))
+    totals = per_value.groupBy(key).agg(F.sum("n").alias("_total"))
+    return (per_value.join(totals, key)
+            .select(key, "rating", "n", (F.col("n") / F.col("_total")).alias("share")))
+
+
+# A usable address after trimming: something, one @, a dotted domain, no spaces.
+ADDRESS_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+
+
+def undeliverable_recipients(users: DataFrame, user_info: DataFrame, participant: DataFrame) -> DataFrame:
+    """Digest and announcement recipients whose address cannot be mailed.
+
+    One row per audience and user: ``missing`` (null), ``blank`` (only
+    spaces) or ``malformed`` (not ``name@domain.tld`` once trimmed).
+    """
+    audiences = (user_info.select(F.col("user_id").alias("id"), F.lit("digest").alias("audience"))
+                 .unionByName(participant.select("id", F.lit("announcement").alias("audience"))).distinct())
+    trimmed = strip_whitespace("email")
+    problem = (F.when(F.col("email").isNull(), "missing").when(trimmed == "", "blank")
+               .when(~trimmed.rlike(ADDRESS_PATTERN), "malformed"))
+    return (users.select("id", "email").join(audiences, "id")
+            .select(F.col("id").alias("user_id"), "audience", "email", problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))

@@ -115,3 +115,34 @@ SELECT a.user_id, a.session_id AS session_a, b.session_id AS session_b,
        floor(epoch_us(least(a.e, b.e)) / 60000000 - epoch_us(greatest(a.s, b.s)) / 60000000)::BIGINT AS overlap_minutes
 FROM us a JOIN us b ON a.user_id = b.user_id AND a.session_id < b.session_id AND a.s < b.e AND b.s < a.e
 """
+
+
+def speaker_rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per speaker, how many votes of each value they received."""
+    return P.rating_distribution(Tables(spark, base_dir).speaker_ratings, "speaker_id")
+
+
+SPEAKER_RATING_DISTRIBUTION_SQL = """
+SELECT speaker_id, rating, count(*) AS n,
+       (count(*) / sum(count(*)) OVER (PARTITION BY speaker_id))::DOUBLE AS share
+FROM speaker_ratings WHERE rating IS NOT NULL GROUP BY speaker_id, rating
+"""
+
+
+def undeliverable_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recipients of digests or announcements whose address cannot be mailed."""
+    t = Tables(spark, base_dir)
+    return P.undeliverable_recipients(t.users, t.user_info, t.participant)
+
+
+UNDELIVERABLE_RECIPIENTS_SQL = r"""
+WITH a AS (SELECT DISTINCT user_id AS id, 'digest' AS audience FROM user_info
+           UNION SELECT DISTINCT id, 'announcement' FROM participant),
+p AS (SELECT u.id AS user_id, a.audience, u.email,
+             CASE WHEN u.email IS NULL THEN 'missing'
+                  WHEN regexp_replace(u.email, '^\s+|\s+$', '', 'g') = '' THEN 'blank'
+                  WHEN NOT regexp_matches(regexp_replace(u.email, '^\s+|\s+$', '', 'g'),
+                                          '^[^@\s]+@[^@\s]+\.[^@\s]+$') THEN 'malformed' END AS problem
+      FROM users u JOIN a ON a.id = u.id)
+SELECT * FROM p WHERE problem IS NOT NULL
+"""

@@ -1,10 +1,8 @@
 import pandas as pd
-from pyspark.sql import functions as F
 
 from podium.operators.outbox import deliver, read_outbox, with_message_ids, write_outbox
 from podium.sources.snapshots import complete_versions, read_latest, write_version
 from podium.sources.sql_files import register_tables, run_sql_file
-from tests.conftest import table
 
 # Addresses below are made up for the test.
 
