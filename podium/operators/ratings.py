@@ -30,6 +30,27 @@ def vote_stats(votes: DataFrame, key: str, mean_col: str = "mean_rating",
                                  F.count("rating").alias(count_col))
 
 
+def rating_pairs_from_text(rows: DataFrame, layout: str, column: str = "value") -> DataFrame:
+    """(key, rating) pairs from comma-joined text rows, as exported by the database.
+
+    ``layout="session"``: rows need at least three fields (user, session,
+    rating) and yield fields 2 and 3; ``layout="speaker"``: exactly two
+    fields (speaker, rating). Rows that do not fit, or whose fields are not
+    integers, are dropped. Output ``key, rating`` feeds ``vote_stats``.
+    """
+    from podium.functions.parsing import field, split_fields, strict_integer
+    fields = split_fields(F.col(column))
+    if layout == "session":
+        fits, key_at, rating_at = F.size(fields) >= 3, 1, 2
+    elif layout == "speaker":
+        fits, key_at, rating_at = F.size(fields) == 2, 0, 1
+    else:
+        raise ValueError("layout is 'session' or 'speaker'")
+    pairs = rows.where(fits).select(strict_integer(field(fields, key_at)).alias("key"),
+                                    strict_integer(field(fields, rating_at), "int").alias("rating"))
+    return pairs.where(F.col("key").isNotNull() & F.col("rating").isNotNull())
+
+
 def session_mean_rating(participant_session: DataFrame) -> DataFrame:
     return vote_stats(participant_session, "session_id", "session_rate")
 

@@ -63,3 +63,11 @@ def test_drift_flags_null_and_far_rates(spark):
     votes = table(spark, "participant_session", [(1, 1, 3), (1, 2, 4), (1, 3, 4), (2, 3, 5)])
     got = sorted(r["id"] for r in R.rating_drift(sessions, "id", "session_rate", votes, "session_id").collect())
     assert got == [1, 3]
+
+
+def test_rating_pairs_from_text(spark):
+    rows = spark.createDataFrame([("1,21,4",), ("2,21,5,x",), ("3,21",), ("4,x,5",), ("5,22,null",)], "value string")
+    got = sorted(tuple(r) for r in R.rating_pairs_from_text(rows, "session").collect())
+    assert got == [(21, 4), (21, 5)]
+    speakers = spark.createDataFrame([("7,3",), ("7,3,1",), ("8,",)], "value string")
+    assert [tuple(r) for r in R.rating_pairs_from_text(speakers, "speaker").collect()] == [(7, 3)]

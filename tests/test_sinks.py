@@ -55,3 +55,16 @@ def test_append_by_schema_conforms_columns(spark, scratch):
     rows = spark.read.parquet(path).collect()
     assert [tuple(r) for r in rows] == [(1, 21, None)]
     assert spark.read.parquet(path).schema == TABLES["participant_session"]
+
+
+def test_read_lines_keeps_order_and_carriage_returns(spark, scratch):
+    from podium.sources.files import read_lines
+    path = f"{scratch}/regs"
+    import os
+    os.makedirs(path)
+    # A made-up registration file with Windows line endings on one line.
+    with open(f"{path}/a.csv", "w", newline="") as f:
+        f.write("id,name\n1,Ana\r\n2,Bo\n")
+    rows = read_lines(spark, path).orderBy("line_id").collect()
+    assert [r["line"] for r in rows] == ["id,name", "1,Ana\r", "2,Bo"]
+    assert {r["file_name"] for r in rows} == {"a.csv"}
