@@ -9,6 +9,7 @@ one set-based ``UPDATE`` through a caller-supplied statement runner.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +62,17 @@ def update_by_key_jdbc(updates: DataFrame, url: str, target: str, key: str, colu
                        options: dict[str, str] | None = None) -> None:
     """Overwrite ``column`` on the rows of ``target`` whose ``key`` has an update.
 
-    ``updates`` holds one row per key. It is written in parallel to a staging
-    table, then ``run_statement`` executes the single keyed ``UPDATE``. The
+    ``updates`` holds one row per key. It is written in parallel to a new
+    staging table, then ``run_statement`` executes the single keyed
+    ``UPDATE`` and drops the staging table again. The
     runner is the caller's database access (a connection pool, a client
     library), so no private Spark handle is needed.
     """
-    staging = staging or f"{target}_staging"
-    (updates.select(key, column).dropDuplicates([key]).write.format("jdbc").mode("overwrite")
+    staging = staging or f"{target}_staging_{uuid.uuid4().hex[:12]}"
+    (updates.select(key, column).dropDuplicates([key]).write.format("jdbc").mode("errorifexists")
      .option("url", url).option("dbtable", staging).options(**(options or {})).save())
-    run_statement(keyed_update_statement(target, staging, key, column))
+    try:
+        run_statement(keyed_update_statement(target, staging, key, column))
+    finally:
+        # The staging table was created by this call, so this call drops it.
+        run_statement(f"DROP TABLE {staging}")

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving files.
 
-Sinks write each micro-batch to its own ``batch_id=N`` folder with
-overwrite, so a micro-batch that is replayed after a failure or restart
-replaces its own output instead of adding to it; the stream's checkpoint
+Sinks write each micro-batch to a new attempt folder below its own
+``batch_id=N`` folder, and readers take the latest committed attempt, so a
+micro-batch replayed after a failure or restart supersedes its own output
+instead of adding to it, and nothing is deleted; the stream's checkpoint
 records which input files each micro-batch consumed.
 """
