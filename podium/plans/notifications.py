@@ -119,8 +119,9 @@ def daily_outbox_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     stored = read_outbox(spark, outbox, run_key=run_key).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     counts = kinds.join(stored, "kind", "left").select(
         "kind", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_messages"))
+    counts = counts.persist()
     counts.withColumn("run_key", F.lit(run_key)).write.mode("append").parquet(f"{outbox}_runs")
-    return spark.read.parquet(f"{outbox}_runs").where(F.col("run_key") == run_key).select("kind", "n_messages")
+    return counts
 
 
 # Fields of an exported reminder line, in order.
