@@ -57,3 +57,30 @@ def test_salted_join_equals_plain_join(spark):
     plain_left = sorted(tuple(r) for r in left.join(right, "k", "left").collect())
     salted_left = sorted(tuple(r) for r in salted_join(left, right, "k", "left", salt_buckets=7).collect())
     assert salted_left == plain_left
+
+
+def within_bounds(pairs):
+    """Contract-style check on (approx, exact) pairs."""
+    err = [abs(a - e) for a, e in pairs]
+    return (all(x <= max(2, 0.10 * e) for x, (_, e) in zip(err, pairs))
+            and sum(x <= max(1, 0.05 * e) for x, (_, e) in zip(err, pairs)) >= 0.95 * len(pairs))
+
+
+def test_distinct_users_per_event_within_bounds(spark, data_root):
+    regs = read_table(spark, f"{data_root}/sf0.01", "participant_event")
+    approx = X.approx_distinct_per_key(regs, "event_id", "user_id", "a")
+    exact = regs.groupBy("event_id").agg(F.count_distinct("user_id").alias("e"))
+    rows = approx.join(exact, "event_id", "full_outer").collect()
+    assert all(r["a"] is not None and r["e"] is not None for r in rows)
+    assert within_bounds([(r["a"], r["e"]) for r in rows])
+
+
+def test_distinct_sessions_per_hour_within_bounds(spark, data_root):
+    from podium.operators.activity import with_window
+    activity = read_table(spark, f"{data_root}/sf0.01", "session_activity")
+    approx = X.approx_active_sessions_per_hour(activity)
+    exact = (with_window(activity.where("session_id IS NOT NULL"), "1 hour")
+             .groupBy("window_start").agg(F.count_distinct("session_id").alias("e")))
+    rows = approx.join(exact, "window_start", "full_outer").collect()
+    assert all(r["approx_sessions"] is not None and r["e"] is not None for r in rows)
+    assert within_bounds([(r["approx_sessions"], r["e"]) for r in rows])
