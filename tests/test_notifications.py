@@ -52,3 +52,27 @@ def test_announcement_unknown_event_gives_no_rows(spark):
     assert N.event_announcements(e, users, participant, 99).count() == 0
     rows = N.event_announcements(e, users, participant, 1).collect()
     assert len(rows) == 2 and all("Hall" in r["body"] and "2025-06-10" in r["body"] for r in rows)
+
+
+def test_export_lines_round_trip(spark, data_root, scratch):
+    import csv
+    import io
+
+    from podium.plans import notifications as NP
+    from podium.sources.tables import Tables
+    base = f"{data_root}/odd"
+    lines = [r["line"] for r in NP.export_reminders_text(spark, base, folder=f"{scratch}/export").collect()]
+    t = Tables(spark, base)
+    rows = N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users).collect()
+
+    def text(v, fmt=None):
+        if v is None:
+            return ""
+        return v.strftime(fmt) if fmt else str(v)
+
+    want = sorted([text(r["user_id"]), text(r["email"]), text(r["event_id"]), text(r["event_title"]),
+                   text(r["start_day"], "%Y-%m-%d"), text(r["session_id"]), text(r["session_title"]),
+                   text(r["start_time"], "%Y-%m-%d %H:%M:%S")] for r in rows)
+    got = sorted(next(csv.reader(io.StringIO(line, newline=""))) for line in lines)
+    assert len(lines) == len(rows) and got == want
+    assert len(spark.read.text(f"{scratch}/export").collect()) >= len(lines)
