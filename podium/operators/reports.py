@@ -45,24 +45,36 @@ REFERENCE_CHECKS = [
 def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per link column: all rows, rows with null, rows pointing at no parent.
 
-    Each check is one left join against the parent's distinct keys followed
-    by a global aggregate; the checks are unioned into one result.
+    Checks are grouped by parent table: the link values of every column
+    pointing at one parent are unioned with their column name and joined
+    once to that parent's distinct keys, so each parent is read once. One
+    aggregate per parent then counts per column.
     """
-    parts = []
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, column, parent, parent_column in REFERENCE_CHECKS:
+        by_parent.setdefault((parent, parent_column), []).append((child, column))
+    parts = []
+    for (parent, parent_column), links in by_parent.items():
+        values = None
+        for child, column in links:
+            tagged = tables[child].select(F.lit(f"{child}.{column}").alias("column_name"),
+                                          F.col(column).alias("_value"))
+            values = tagged if values is None else values.unionByName(tagged)
         keys = (tables[parent].select(F.col(parent_column).alias("_parent"))
                 .where(F.col("_parent").isNotNull()).distinct())
-        rows = tables[child].select(F.col(column).alias("_value"))
-        joined = rows.join(keys, F.col("_value") == F.col("_parent"), "left")
-        parts.append(joined.agg(
-            F.lit(f"{child}.{column}").alias("column_name"),
+        joined = values.join(keys, F.col("_value") == F.col("_parent"), "left")
+        parts.append(joined.groupBy("column_name").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.col("_value").isNull()).alias("n_null"),
             F.count_if(F.col("_value").isNotNull() & F.col("_parent").isNull()).alias("n_orphan")))
-    result = parts[0]
+    counted = parts[0]
     for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        counted = counted.unionByName(part)
+    # Every checked column gets a row, also when its table is empty.
+    spark = counted.sparkSession
+    names = spark.createDataFrame([(f"{c}.{col}",) for c, col, _, _ in REFERENCE_CHECKS], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", _zero("n_rows"), _zero("n_null"), _zero("n_orphan"))
 
 
 def event_attendance_summary(conf_events: DataFrame, participant_event: DataFrame,
