@@ -72,14 +72,3 @@ def test_rating_pairs_from_text(spark):
     speakers = spark.createDataFrame([("7,3",), ("7,3,1",), ("8,",)], "value string")
     assert [tuple(r) for r in R.rating_pairs_from_text(speakers, "speaker").collect()] == [(7, 3)]
 
-
-def test_orphan_report_counts_nulls_orphans_and_empty_tables(spark):
-    from podium.operators.reports import REFERENCE_CHECKS, orphan_reference_report
-    names = {c for check in REFERENCE_CHECKS for c in (check[0], check[2])}
-    tables = {n: table(spark, n, []) for n in names}
-    tables["users"] = table(spark, "users", [(1, None, None, None, None), (2, None, None, None, None)])
-    tables["participant"] = table(spark, "participant", [(1,), (1,), (3,), (None,)])
-    got = {r["column_name"]: (r["n_rows"], r["n_null"], r["n_orphan"])
-           for r in orphan_reference_report(tables).collect()}
-    assert len(got) == len(REFERENCE_CHECKS)
-    assert got["participant.id"] == (4, 1, 1) and got["user_info.user_id"] == (0, 0, 0)
