@@ -136,7 +136,10 @@ def export_reminders_text(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     r = N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users, as_of)
     formatted = r.select(
         "user_id", "email", "event_id", "event_title", F.date_format("start_day", "yyyy-MM-dd").alias("start_day"),
-        "session_id", "session_title", F.date_format("start_time", "yyyy-MM-dd HH:mm:ss").alias("start_time"))
+        "session_id", "session_title",
+        # Parsed times have whole seconds, so the text form is exactly yyyy-MM-dd HH:mm:ss,
+        # produced without any session time zone.
+        F.col("start_time").cast("string").alias("start_time"))
     lines = formatted.select(csv_line(*EXPORT_FIELDS).alias("line"))
     folder = folder or fresh_work_dir(spark, "reminder_export")
     write_text_lines(lines, folder)
