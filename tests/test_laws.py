@@ -68,3 +68,19 @@ def test_daily_outbox_rerun_adds_nothing(spark, data_root, scratch):
     second = {r["kind"]: r["n_messages"] for r in second_rows}
     assert first == second and set(first) == {"reminder", "announcement", "session_digest", "speaker_digest"}
     assert spark.read.parquet(outbox).count() == sum(first.values())
+
+
+def test_compaction_then_more_votes(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    votes = read_table(spark, base, "participant_session")
+    sessions = read_table(spark, base, "sessions")
+    source = f"{scratch}/votes"
+    job = StreamingRatingRefresh(f"{scratch}/job")
+    votes.where("user_id % 2 = 0").write.parquet(f"{source}/a")
+    job.start(spark, f"{source}/*").awaitTermination()
+    job.compact(spark, sessions)
+    votes.where("user_id % 2 = 1").write.parquet(f"{source}/b")
+    job.start(spark, f"{source}/*").awaitTermination()
+    got = sorted(tuple(r) for r in job.sessions(spark, sessions).collect())
+    assert got == sorted(tuple(r) for r in R.refresh_session_ratings(sessions, votes).collect())
+    assert sorted(tuple(r) for r in job.compact(spark, sessions).collect()) == got
