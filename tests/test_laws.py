@@ -84,3 +84,25 @@ def test_compaction_then_more_votes(spark, data_root, scratch):
     got = sorted(tuple(r) for r in job.sessions(spark, sessions).collect())
     assert got == sorted(tuple(r) for r in R.refresh_session_ratings(sessions, votes).collect())
     assert sorted(tuple(r) for r in job.compact(spark, sessions).collect()) == got
+
+
+def test_results_do_not_depend_on_row_order_or_partitions(spark, data_root):
+    from podium.operators import activity as A
+    base = f"{data_root}/odd"
+    t = {n: read_table(spark, base, n) for n in ("sessions", "participant_session", "registration_lines", "users",
+                                                 "session_activity")}
+
+    def shuffled(df, parts):
+        return df.repartition(parts, F.xxhash64(*df.columns)).sortWithinPartitions(F.rand(7))
+
+    def run(parts):
+        s = {k: shuffled(v, parts) for k, v in t.items()}
+        return (
+            sorted(tuple(r) for r in R.refresh_session_ratings(s["sessions"], s["participant_session"]).collect()),
+            sorted(tuple(r) for r in G.classify_registration_lines(s["registration_lines"], s["users"])
+                   .select("line_id", "status").collect()),
+            sorted(tuple(r) for r in R.session_leaderboard_per_event(s["sessions"], s["participant_session"]).collect()),
+            sorted(tuple(r) for r in A.late_tolerant_counts(s["session_activity"]).collect()),
+        )
+
+    assert run(1) == run(7)
