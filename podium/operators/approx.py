@@ -1,9 +1,9 @@
 """Approximate aggregates for the largest groups.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and medians
-use Spark's quantile sketch (``percentile_approx``); both merge per-task
-sketches, so a session with a tenth of all rows costs no more than a
-small one. Heavy hitters keep, per task, only the most frequent sessions:
+Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
+per-task sketches, so a session with a tenth of all rows costs no more than
+a small one. Medians of votes come from per-value counts (exact and cheap
+for small-integer votes), with Spark's quantile sketch as the alternative. Heavy hitters keep, per task, only the most frequent sessions:
 an item cut from a task's list has at most ``rows_in_task / (m + 1)`` rows
 there, so summing the lists undercounts any session by at most
 ``total_rows / (m + 1)`` overall.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.operators.activity import with_window
 from podium.operators.ranking import top_n
@@ -26,11 +26,29 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd:
     return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
 
 
-def approx_median_rating_per_session(participant_session: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median vote per session within a rank error of ``1 / accuracy`` of n."""
-    return (participant_session.where(F.col("rating").isNotNull()).groupBy("session_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx("rating", 0.5, accuracy).cast("int").alias("median_rating")))
+def approx_median_rating_per_session(participant_session: DataFrame, method: str = "counts",
+                                     accuracy: int = 10_000) -> DataFrame:
+    """Median vote per session.
+
+    ``method="counts"`` (default): votes are small integers with few distinct
+    values per session, so votes are counted per (session, value) with
+    partial aggregation, and the median is the smallest value whose
+    cumulative count reaches half the votes; the window that accumulates
+    sees only one session's distinct values. This is exact, so it meets any
+    rank-error bound, and costs no per-session sketch.
+    ``method="sketch"``: ``percentile_approx`` with rank error ``1 / accuracy``,
+    for values with many distinct levels.
+    """
+    votes = participant_session.where(F.col("rating").isNotNull())
+    if method == "sketch":
+        return votes.groupBy("session_id").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("rating", 0.5, accuracy).cast("int").alias("median_rating"))
+    per_value = votes.groupBy("session_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("session_id").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("session_id")
+    ranked = (per_value.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(whole))
+              .where(F.col("cum") * 2 >= F.col("n")))
+    return ranked.groupBy("session_id").agg(F.min("n").alias("n"), F.min("rating").cast("int").alias("median_rating"))
 
 
 def approx_active_sessions_per_hour(activity: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -84,3 +84,13 @@ def test_distinct_sessions_per_hour_within_bounds(spark, data_root):
     rows = approx.join(exact, "window_start", "full_outer").collect()
     assert all(r["approx_sessions"] is not None and r["e"] is not None for r in rows)
     assert within_bounds([(r["approx_sessions"], r["e"]) for r in rows])
+
+
+def test_median_methods_agree_with_the_rank_rule(spark):
+    from tests.conftest import table
+    votes = table(spark, "participant_session", [(u, 1, v) for u, v in enumerate([1, 1, 2, 5, 5, 5])]
+                  + [(u, 2, v) for u, v in enumerate([55, -1, 3])] + [(9, 3, None), (9, 4, 4)])
+    for method in ("counts", "sketch"):
+        got = {r["session_id"]: (r["n"], r["median_rating"]) for r in
+               X.approx_median_rating_per_session(votes, method=method).collect()}
+        assert got[1][0] == 6 and got[1][1] in (2, 5) and got[2] == (3, 3) and got[4] == (1, 4) and 3 not in got
