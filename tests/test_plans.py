@@ -29,3 +29,18 @@ def test_digest_does_not_pair_recipients_by_join(spark, data_root):
     text = plan(D.speaker_digest_messages(t.speaker, t.users, t.user_info, "k"))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "Subquery" in text
+
+
+def test_user_matching_cuts_users_to_named_ids(spark, data_root):
+    from podium.operators import registrations as G
+    t = Tables(spark, f"{data_root}/sf0.001")
+    text = plan(G.classify_registration_lines(t.registration_lines, t.users))
+    assert "LeftSemi" in text and "BatchEvalPython" not in text
+
+
+def test_rerun_cuts_targets_before_the_anti_join(spark, data_root):
+    from podium.operators import registrations as G
+    t = Tables(spark, f"{data_root}/sf0.001")
+    accepted = G.accepted_registrations(G.classify_registration_lines(t.registration_lines, t.users))
+    text = plan(G.rows_missing_from_targets(accepted, t.participant, t.participant_session, t.participant_event))
+    assert text.count("LeftSemi") >= 3 and text.count("LeftAnti") >= 3
