@@ -56,3 +56,21 @@ def test_attendance_capacity_null_stays_null(spark):
     votes = table(spark, "participant_session", [(5, 10, None), (5, 10, 3), (9, 99, 1)])
     got = {r["event_id"]: tuple(r)[1:] for r in P.event_attendance_summary(events, regs, votes, sessions).collect()}
     assert got == {1: (1, 2, 2, 1, True), 2: (None, 1, 0, 0, None)}
+
+
+def test_event_mismatch_skips_unknown_sessions(spark):
+    from podium.operators import registrations as G
+    accepted = spark.createDataFrame(
+        [(1, "f", 5, 21, 1, "A", 2), (2, "f", 5, 22, 1, "A", 2), (3, "f", 5, 23, 1, "A", 2), (4, "f", 5, 99, 1, "A", 7)],
+        "line_id long, file_name string, user_id long, session_id long, chair_number int, zone string, event_id long")
+    sessions = table(spark, "sessions", [(21, "a", 2, None, None, None), (22, "b", 3, None, None, None),
+                                         (23, "c", None, None, None, None)])
+    got = sorted(tuple(r) for r in G.registration_event_mismatch(accepted, sessions).collect())
+    assert got == [(2, 5, 22, 2, 3), (3, 5, 23, 2, None)]
+
+
+def test_rebuild_copies_current_title_and_rate(spark):
+    info = table(spark, "session_speaker_info", [(1, "old", 2.0, 10), (1, "old", 2.0, 10), (9, "keep", 4.0, 11)])
+    sessions = table(spark, "sessions", [(1, "New title", 1, None, None, None)])
+    got = sorted(tuple(r) for r in P.rebuild_session_speaker_info(info, sessions).collect())
+    assert got == [(1, "New title", None, 10), (1, "New title", None, 10), (9, "keep", 4.0, 11)]
