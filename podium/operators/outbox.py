@@ -10,7 +10,7 @@ partition. Delivery from the outbox is a separate, at-least-once step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from podium.sources.snapshots import append, path_exists
 
@@ -56,13 +56,18 @@ def new_messages(messages: DataFrame, outbox_path: str) -> DataFrame:
     return unique.join(existing, "message_id", "left_anti")
 
 
-def write_outbox(messages: DataFrame, outbox_path: str) -> None:
-    """Append messages that the outbox does not hold yet.
+def write_outbox(messages: DataFrame, outbox_path: str) -> int:
+    """Append messages that the outbox does not hold yet; return how many.
 
     ``messages`` carries the outbox columns (``with_message_ids``) and may
-    carry more; extra columns are kept in the stored rows.
+    carry more; extra columns are kept in the stored rows. The count is
+    observed on the write itself (``DataFrame.observe``), so it costs no
+    second pass over the messages.
     """
-    append(new_messages(messages, outbox_path), outbox_path, partition_by=["kind", "run_key"])
+    observed = Observation("outbox_append")
+    new = new_messages(messages, outbox_path).observe(observed, F.count(F.lit(1)).alias("n"))
+    append(new, outbox_path, partition_by=["kind", "run_key"])
+    return int(observed.get.get("n", 0))
 
 
 def read_outbox(spark, outbox_path: str, kind: str | None = None, run_key: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ def messages(spark):
 
 def test_outbox_stores_each_message_once(spark, scratch):
     path = f"{scratch}/outbox"
-    write_outbox(messages(spark), path)
-    write_outbox(messages(spark), path)
+    assert write_outbox(messages(spark), path) == 2
+    assert write_outbox(messages(spark), path) == 0
     stored = read_outbox(spark, path)
     assert stored.count() == 2 and stored.select("message_id").distinct().count() == 2
 
