@@ -10,3 +10,11 @@ def test_parameters_are_typed():
 def test_every_job_takes_a_session_and_a_folder():
     assert {"refresh_session_ratings", "event_reminders", "active_session_feed", "import_registrations"} <= set(JOBS)
     assert all(fn.__code__.co_varnames[:2] == ("spark", "base_dir") for fn in JOBS.values())
+
+
+def test_cli_writes_a_job_result(spark, data_root, scratch):
+    from podium.__main__ import main
+    out = f"{scratch}/top"
+    main(["top_sessions", "--tables", f"{data_root}/sf0.001", "--param", "n=3", "--output", out])
+    rows = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3]
