@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import bpe, exact_dedup, simhash
+from podium.llm import bpe, exact_dedup, language, simhash, toxicity
+from podium.llm.sampling import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,22 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are near."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str, folds: int = 3, held_fold: int = 1) -> DataFrame:
+    """The language of every document, learned from all folds but one."""
+    docs = _table(spark, folder, "documents")
+    model = language.train_language_model(docs.filter(fold("doc_id", folds) != held_fold))
+    return language.identify_languages(docs, model).select(
+        "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str, folds: int = 4, held_fold: int = 2,
+                      threshold: float = 0.3) -> DataFrame:
+    """How likely every document is toxic, learned from all folds but one."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").filter(fold("doc_id", folds) != held_fold).select("doc_id", "toxic")
+    model = toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
