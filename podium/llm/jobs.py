@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import bpe, exact_dedup, language, simhash, toxicity
+from podium.llm import bpe, exact_dedup, language, quality, simhash, toxicity
 from podium.llm.sampling import fold
 
 
@@ -47,6 +47,22 @@ def document_languages(spark: SparkSession, folder: str, folds: int = 3, held_fo
         "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "lang_pred", "score")
 
 
+GOOD_CHANCE = 0.5
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.OrdinalModel | None:
+    """The quality model fitted on the rated documents of a folder."""
+    ratings = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
+    return quality.train_quality_model(_table(spark, folder, "documents").select("doc_id", "text").join(ratings, "doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str, grade: float = 1, good_chance: float = GOOD_CHANCE) -> DataFrame:
+    """Expected grade of every document, its chance of ``grade`` or better, and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, quality_model(spark, folder), grade).select(
+        "doc_id", "expected_grade", "good_chance", (F.col("good_chance") >= good_chance).alias("kept"))
+
+
 def document_toxicity(spark: SparkSession, folder: str, folds: int = 4, held_fold: int = 2,
                       threshold: float = 0.3) -> DataFrame:
     """How likely every document is toxic, learned from all folds but one."""

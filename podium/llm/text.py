@@ -20,6 +20,9 @@ SPACE_BYTES = (9, 10, 11, 12, 13, 32)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACE_BYTES)] = True
 
+HASH_BASE = 0x9E3779B97F4A7C15
+HASH_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
@@ -79,6 +82,30 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return joined, np.cumsum(sizes) - sizes + before
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word: its bytes, drawn at random from a fixed
+    table, times powers of an odd number by place in the word."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    powers = np.full(int(sizes.max()), HASH_BASE, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers, dtype=np.uint64)
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    hashes = np.add.reduceat(HASH_BYTES[data[~IS_SPACE[data]]] * powers[place], first)
+    return mixed(hashes)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all others (in place)."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        hashes ^= hashes >> np.uint64(shift)
+        hashes *= np.uint64(factor)
+    hashes ^= hashes >> np.uint64(31)
+    return hashes
+
+
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]`` for every i; 0 where empty."""
     totals = np.zeros((len(bounds) - 1, *values.shape[1:]), np.result_type(values.dtype, np.float64)
