@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 PRETOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 CACHE_ENTRIES = 400_000
+ROWS = 256
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -202,12 +203,12 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _worker_codec(definition_file: str) -> tuple[ByteBpe, TextEncoder, list[bytes]]:
+def _worker_codec(definition_file: str) -> tuple[TextEncoder, list[bytes]]:
     """One vocabulary and memo per worker process, shared by its tasks."""
     with open(SparkFiles.get(definition_file), encoding="utf-8") as file:
         bpe = ByteBpe(file.read())
     table = [bpe.token_bytes.get(i, b"") for i in range(max(bpe.token_bytes) + 1)]
-    return bpe, TextEncoder(bpe.encode_piece, bpe.special), table
+    return TextEncoder(bpe.encode_piece, bpe.special), table
 
 
 def ship_file(docs: DataFrame, path: str) -> str:
@@ -220,7 +221,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every text and decode it again.
 
     Returns ``doc_id``, ``ids`` (token ids as little-endian unsigned 32-bit
-    integers) and ``decoded`` (text). A null text is an empty one: no ids, and
+    integers), ``decoded`` (text) and ``intact`` (the text came back as it was).
+    A null text is an empty one: no ids, and
     an empty text back. Repeated rows each give a row; extra columns are
     ignored; an empty table gives an empty result. White space and special
     tokens written out in a text are encoded as the vocabulary file says.
@@ -228,21 +230,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     name = ship_file(docs, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder, table = _worker_codec(name)
-        for doc_ids, ids, decoded in _coded(batches, encoder, table):
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
-
-
-def _coded(batches, encoder: TextEncoder, table: list[bytes], rows: int = 256):
-    """(doc_ids, packed ids, decoded texts) for small runs of rows."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
-            yield part.column(0), ids, [decode_packed(packed, table) for packed in ids]
+        encoder, table = _worker_codec(name)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                texts = [text or "" for text in rows.column(1).to_pylist()]
+                ids = [encoder.encode(text) for text in texts]
+                decoded = [decode_packed(packed, table) for packed in ids]
+                intact = [a == b for a, b in zip(texts, decoded)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string()), pa.array(intact, pa.bool_())],
+                    ["doc_id", "ids", "decoded", "intact"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string, intact boolean")
 
 
 def decode_packed(packed: bytes, table: list[bytes], step: int = 1 << 16) -> str:

@@ -11,37 +11,38 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import bpe, exact_dedup, language, quality, simhash, toxicity
+from podium.llm import bpe, decontaminate, exact_dedup, language, quality, simhash, token_files, toxicity
 from podium.llm.sampling import fold
+from podium.session import fresh_work_dir
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary() -> str:
+def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of ids and text."""
-    return bpe.round_trip_digests(_table(spark, folder, "documents"), tokenizer_file or _vocabulary())
+    return bpe.round_trip_digests(table(spark, folder, "documents"), tokenizer_file or vocabulary_file())
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents, and which one stays."""
-    return exact_dedup.exact_copies(_table(spark, folder, "documents"))
+    return exact_dedup.exact_copies(table(spark, folder, "documents"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are near."""
-    return simhash.near_duplicate_groups(_table(spark, folder, "documents")).select(
+    return simhash.near_duplicate_groups(table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_languages(spark: SparkSession, folder: str, folds: int = 3, held_fold: int = 1) -> DataFrame:
     """The language of every document, learned from all folds but one."""
-    docs = _table(spark, folder, "documents")
+    docs = table(spark, folder, "documents")
     model = language.train_language_model(docs.filter(fold("doc_id", folds) != held_fold))
     return language.identify_languages(docs, model).select(
         "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "lang_pred", "score")
@@ -52,13 +53,20 @@ GOOD_CHANCE = 0.5
 
 def quality_model(spark: SparkSession, folder: str) -> quality.OrdinalModel | None:
     """The quality model fitted on the rated documents of a folder."""
-    ratings = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
-    return quality.train_quality_model(_table(spark, folder, "documents").select("doc_id", "text").join(ratings, "doc_id"))
+    ratings = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
+    return quality.train_quality_model(table(spark, folder, "documents").select("doc_id", "text").join(ratings, "doc_id"))
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, folder: str, grade: float = 1,
+                   good_chance: float = GOOD_CHANCE) -> DataFrame:
+    """The rows of ``docs`` likely to be of ``grade`` or better, by the folder's ratings."""
+    scored = quality.score_quality(docs, quality_model(spark, folder), grade)
+    return scored.filter(F.col("good_chance") >= good_chance).select(docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str, grade: float = 1, good_chance: float = GOOD_CHANCE) -> DataFrame:
     """Expected grade of every document, its chance of ``grade`` or better, and whether it is kept."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     return quality.score_quality(docs, quality_model(spark, folder), grade).select(
         "doc_id", "expected_grade", "good_chance", (F.col("good_chance") >= good_chance).alias("kept"))
 
@@ -66,9 +74,22 @@ def document_quality(spark: SparkSession, folder: str, grade: float = 1, good_ch
 def document_toxicity(spark: SparkSession, folder: str, folds: int = 4, held_fold: int = 2,
                       threshold: float = 0.3) -> DataFrame:
     """How likely every document is toxic, learned from all folds but one."""
-    docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").filter(fold("doc_id", folds) != held_fold).select("doc_id", "toxic")
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").filter(fold("doc_id", folds) != held_fold).select("doc_id", "toxic")
     model = toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, small edits allowed."""
+    return decontaminate.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Write all token ids to compressed files (below ``target``, or a new work folder) and read them back."""
+    target = target or fresh_work_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), tokenizer_file or vocabulary_file(), target)
+    return token_files.read_token_files(spark, target, with_ids=False)
