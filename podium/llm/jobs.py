@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import bpe, decontaminate, exact_dedup, language, quality, simhash, token_files, toxicity
+from podium.llm import bpe, decontaminate, exact_dedup, language, quality, repeated_passages, simhash, token_files, toxicity
 from podium.llm.sampling import fold
 from podium.session import fresh_work_dir
 
@@ -93,3 +93,9 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_file: str
     target = target or fresh_work_dir(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), tokenizer_file or vocabulary_file(), target)
     return token_files.read_token_files(spark, target, with_ids=False)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
