@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import bpe, decontaminate, exact_dedup, language, quality, repeated_passages, simhash, token_files, toxicity
+from podium.llm import attention_lm, bpe, decontaminate, exact_dedup, language, quality, repeated_passages, simhash, token_files, toxicity
 from podium.llm.sampling import fold
 from podium.session import fresh_work_dir
 
@@ -99,3 +99,11 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return repeated_passages.remove_repeated_passages(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str, folds: int = 7, held_fold: int = 2,
+                     tokenizer_file: str | None = None) -> DataFrame:
+    """Language-model and word-count scores of every document, learned from all folds but one."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", folds) != held_fold).alias("learn"))
+    return attention_lm.score_texts(docs, tokenizer_file or vocabulary_file()).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -111,7 +111,7 @@ def decode_from(checkpoint: int, words: np.ndarray, checkpoints: np.ndarray, cou
 
 
 @lru_cache(maxsize=2)
-def _worker_encoding(definition_file: str) -> tiktoken.Encoding:
+def worker_encoding(definition_file: str) -> tiktoken.Encoding:
     with open(SparkFiles.get(definition_file), encoding="utf-8") as file:
         bpe = ByteBpe(file.read())
     special = set(bpe.special.values())
@@ -124,7 +124,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     name = ship_file(docs, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = _worker_encoding(name), TaskContext.get().partitionId()
+        encoding, part = worker_encoding(name), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
