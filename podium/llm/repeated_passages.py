@@ -45,7 +45,6 @@ class FmIndex:
             rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
             reach *= 2
         self.suffixes = order
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
         self.planes = []  # from the highest bit: packed bits, ones before each 64 of them, zeros in all
         level = symbols[order - 1]
         for bit in range(int(symbols.max()).bit_length() - 1, -1, -1):
@@ -55,55 +54,53 @@ class FmIndex:
             self.planes.append((bit, packed, before, len(ones) - int(ones.sum())))
             level = np.concatenate([level[~ones], level[ones]])
         self.size = len(symbols)
+        counts = np.bincount(symbols)
+        self.shift = np.cumsum(counts) - counts - self._follow(np.arange(len(counts)), np.zeros(len(counts), np.int64))
 
-    def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix ranges of the patterns with one symbol more in front."""
-        ends, start = np.stack([low, high]), np.zeros(len(symbol), np.int64)
+    def _follow(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where positions of the transform lie after sorting by ``symbol``'s bits."""
         for bit, packed, before, zeros in self.planes:
-            one = (symbol >> bit & 1).astype(bool)
-            at = np.concatenate([ends, start[None]])
             block = at >> 6
-            mask = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[block] + np.bitwise_count(packed[block] & mask)
-            at = np.where(one, zeros + ones, at - ones)
-            ends, start = at[:2], at[2]
-        return self.first[symbol] + ends[0] - start, self.first[symbol] + ends[1] - start
-
-    def ranges(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix range of every row of ``patterns``."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size)
+            ones = before[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
+            at = np.where(symbol >> bit & 1, zeros + ones, at - ones)
+        return at
+
+    def repeated(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of ``patterns`` that occur more than once, and their suffix ranges.
+
+        Every row must occur; one whose end is already unique is not searched further.
+        """
+        rows, low, high = np.arange(len(patterns)), np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size)
         for column in patterns.T[::-1]:
-            low, high = self.extend(column, low, high)
-        return low, high
+            symbol = column[rows]
+            low, high = self.shift[symbol] + self._follow(symbol, np.stack([low, high]))
+            again = high - low > 1
+            rows, low, high = rows[again], low[again], high[again]
+        return rows, low, high
 
 
-def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start word, anchor place and anchor hash of every window that lies in one document."""
+def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and anchor of every window that lies in one document."""
     if len(words) < WINDOW_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     groups = np.zeros(len(words) - ANCHOR_WORDS + 1, np.uint64)
     for i in range(ANCHOR_WORDS):
         groups = groups * np.uint64(HASH_BASE) + words[i:len(groups) + i]
     groups = mixed(groups)
-    span = WINDOW_WORDS - ANCHOR_WORDS + 1
-    place = np.arange(len(groups) - span + 1)
-    lowest = groups[:len(place)].copy()
-    for i in range(1, span):
-        other = groups[i:len(place) + i]
-        lower = other < lowest
-        place[lower] = np.flatnonzero(lower) + i
-        np.minimum(lowest, other, out=lowest)
-    document_end = np.repeat(first[1:], np.diff(first))[:len(place)]
-    inside = np.flatnonzero(np.arange(len(place)) + WINDOW_WORDS <= document_end)
-    return inside, place[inside], lowest[inside]
+    lowest = groups[:len(words) - WINDOW_WORDS + 1].copy()
+    for i in range(1, WINDOW_WORDS - ANCHOR_WORDS + 1):
+        np.minimum(lowest, groups[i:len(lowest) + i], out=lowest)
+    document_end = np.repeat(first[1:], np.diff(first))[:len(lowest)]
+    inside = np.flatnonzero(np.arange(len(lowest)) + WINDOW_WORDS <= document_end)
+    return inside, lowest[inside]
 
 
 def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and each anchor hash of its windows, once."""
+    """doc_id and the anchor of each of its stretches."""
     for rows, data, offsets in text_slices(batches):
         starts, ends, first = word_bounds(data, offsets)
-        window, place, anchor = _anchors(word_hashes(data, starts, ends), first)
-        new = np.concatenate([[True], place[1:] != place[:-1]])[:len(place)]
+        window, anchor = _anchors(word_hashes(data, starts, ends), first)
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)]
         document = np.searchsorted(first, window[new], side="right") - 1
         yield pa.RecordBatch.from_arrays(
             [rows.column(0).take(pa.array(document)), pa.array(anchor[new].view(np.int64))], ["doc_id", "anchor"])
@@ -114,8 +111,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_slices(batches):
         starts, ends, first = word_bounds(data, offsets)
         words = word_hashes(data, starts, ends)
-        window, place, anchor = _anchors(words, first)
-        new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (window[1:] != window[:-1] + 1)])[:len(place)])
+        window, anchor = _anchors(words, first)
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)])
         last = np.concatenate([new[1:], [len(window)]])[:len(new)] - 1
         document = np.searchsorted(first, window[new], side="right") - 1
         lists = rows.column(2).combine_chunks() if isinstance(rows.column(2), pa.ChunkedArray) else rows.column(2)
@@ -148,15 +145,13 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     bounds = np.concatenate([[0], np.cumsum(counts)])
     begins = np.repeat(np.cumsum(sizes + 1) - sizes - 1 - bounds[:-1], counts) + np.arange(bounds[-1])
     owner_at = np.repeat(owners, sizes + 1)[index.suffixes]
-    lowest = np.empty(len(begins), np.int64)
-    for part in range(0, len(begins), 1 << 17):
-        chosen = begins[part:part + (1 << 17)]
-        low, high = index.ranges(symbols[chosen[:, None] + np.arange(WINDOW_WORDS)])
-        range_low, which = np.unique(low, return_inverse=True)  # ranges of equally long patterns never overlap
-        range_high = np.empty_like(range_low)
-        range_high[which] = high
-        edges = np.stack([range_low, range_high], axis=1).reshape(-1)
-        lowest[part:part + len(chosen)] = np.minimum.reduceat(np.append(owner_at, owner_at[-1]), edges)[::2][which]
+    lowest = np.repeat(owners, counts)
+    for part in range(0, len(begins), 1 << 15):
+        rows, low, high = index.repeated(symbols[begins[part:part + (1 << 15), None] + np.arange(WINDOW_WORDS)])
+        if len(rows):
+            range_low, one, which = np.unique(low, return_index=True, return_inverse=True)
+            edges = np.stack([range_low, high[one]], axis=1).reshape(-1)  # ranges of equally long patterns never overlap
+            lowest[part + rows] = np.minimum.reduceat(np.append(owner_at, owner_at[-1]), edges)[::2][which]
     for start in range(0, len(sizes), 10_000):
         end = min(start + 10_000, len(sizes))
         yield pa.RecordBatch.from_arrays(
@@ -168,16 +163,16 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id and windows: first words of all windows that a smaller doc_id holds too."""
     texts = docs.select("doc_id", "text")
-    anchors = texts.mapInArrow(_document_anchors, "doc_id long, anchor long").distinct()
+    anchors = texts.mapInArrow(_document_anchors, "doc_id long, anchor long")
     beside = Window.partitionBy("anchor").orderBy("doc_id")
     shared = anchors.select("doc_id", "anchor", F.lag("doc_id").over(beside).alias("above"), F.lead("doc_id").over(beside).alias("below")) \
-        .filter("above is not null or below is not null").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        .filter("above <> doc_id or below <> doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     stretches = written(texts.join(shared, "doc_id").mapInArrow(
         _stretches, "anchor long, doc_id long, first_window long, words binary"), "shared-stretches")
     distinct = stretches.groupBy("anchor", "words").agg(F.min("doc_id").alias("low_id"))
     found = distinct.repartition("anchor").mapInArrow(_search_shard, "anchor long, words binary, holders array<long>")
-    key = lambda table: table.withColumn("stretch", F.sha2("words", 256)).drop("words", "anchor")
-    matched = key(stretches).join(key(found), "stretch").select(
+    key = lambda table: table.withColumn("stretch", F.xxhash64("words")).drop("words")  # 128 bits with the anchor
+    matched = key(stretches).join(key(found), ["anchor", "stretch"]).select(
         "doc_id", F.expr("transform(filter(sequence(0, size(holders) - 1), i -> holders[i] < doc_id), i -> i + first_window)").alias("w"))
     return matched.filter("size(w) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("w")).alias("windows"))
 
