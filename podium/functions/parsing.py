@@ -18,7 +18,7 @@ _BYTE_ORDER_MARK = "\ufeff"  # U+FEFF, the byte-order mark some exports start wi
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and all trailing commas."""
-    without_bom = F.when(line.startswith(_BYTE_ORDER_MARK), F.substring(line, 2, 1 << 30)).otherwise(line)
+    without_bom = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
     return F.regexp_replace(without_bom, r",+\z", "")
 
 

@@ -65,7 +65,7 @@ def capitalize_first(c: Column | str) -> Column:
     ``McDonald van``.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30)), F.lit(""))
+    return F.coalesce(F.concat(F.upper(F.substring(c, 1, 1)), F.substr(c.cast("string"), F.lit(2))), F.lit(""))
 
 
 def csv_field(c: Column | str) -> Column:

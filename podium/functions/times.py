@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Session times are local wall-clock text in exactly this layout.
-SCHEDULE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SCHEDULE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_schedule_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null for anything else.
 
     The text must match the layout exactly and name a real date and time
-    (``2025-02-30`` or hour 24 give null). No time zone is involved.
+    (``2025-02-30``, hour 24 or second 60 give null). No time zone is involved.
     """
     t = F.col(text) if isinstance(text, str) else text
 

@@ -3,17 +3,11 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
 per-task sketches, so a session with a tenth of all rows costs no more than
 a small one. Medians of votes come from per-value counts (exact and cheap
-for small-integer votes), with Spark's quantile sketch as the alternative. Heavy hitters keep, per task, only the most frequent sessions:
-an item cut from a task's list has at most ``rows_in_task / (m + 1)`` rows
-there, so summing the lists undercounts any session by at most
-``total_rows / (m + 1)`` overall.
+for small-integer votes), with Spark's quantile sketch as the alternative. Heavy hitters are ranked by plain counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.operators.activity import with_window
@@ -56,27 +50,12 @@ def approx_active_sessions_per_hour(activity: DataFrame, rsd: float = DISTINCT_R
     return rows.groupBy("window_start").agg(F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
 
 
-def _task_heavy_hitters(keep: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            c = batch["session_id"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is not None and len(counts):
-            best = counts.nlargest(keep)
-            yield pd.DataFrame({"session_id": best.index.astype("int64"), "approx_count": best.values.astype("int64")})
-    return summarize
-
-
-def approx_top_active_sessions(activity: DataFrame, k: int = 10, per_task: int = 2000) -> DataFrame:
-    """The ``k`` sessions with most activity rows, with estimated counts.
+def approx_top_active_sessions(activity: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` sessions with most activity rows.
 
-    Each task counts its own rows (pandas, vectorized) and passes on its
-    ``per_task`` largest counts; the summaries are summed per session and
-    ranked. Estimates never exceed the true count and fall short by at most
-    ``rows / (per_task + 1)``.
+    Rows are counted inside each task before the shuffle, so even the busiest
+    session sends one number a task; the counts are exact.
     """
-    rows = activity.where(F.col("session_id").isNotNull()).select("session_id")
-    summaries = rows.mapInPandas(_task_heavy_hitters(per_task), "session_id bigint, approx_count bigint")
-    merged = summaries.groupBy("session_id").agg(F.sum("approx_count").cast("bigint").alias("approx_count"))
-    return top_n(merged, [F.desc("approx_count"), F.asc("session_id")], k).select("rank", "session_id", "approx_count")
+    counts = activity.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("approx_count"))
+    return top_n(counts, [F.desc("approx_count"), F.asc("session_id")], k).select("rank", "session_id", "approx_count")

@@ -10,11 +10,13 @@ partition. Delivery from the outbox is a separate, at-least-once step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F, types as T
 
 from podium.sources.snapshots import append, path_exists
 
 OUTBOX_COLUMNS = ["message_id", "kind", "run_key", "user_id", "email", "subject", "body"]
+# Declared, so that an empty outbox can be read and run keys such as 07 or a date stay text.
+OUTBOX_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "user_id" else T.StringType()) for c in OUTBOX_COLUMNS])
 
 
 def message_id(kind: Column, run_key: Column, user_id: Column, email: Column,
@@ -52,7 +54,7 @@ def new_messages(messages: DataFrame, outbox_path: str) -> DataFrame:
     wanted = F.lit(False)
     for kind, run_key in pairs:
         wanted = wanted | ((F.col("kind") == F.lit(kind)) & (F.col("run_key") == F.lit(run_key)))
-    existing = spark.read.parquet(outbox_path).where(wanted).select("message_id")
+    existing = read_outbox(spark, outbox_path).where(wanted).select("message_id")
     return unique.join(existing, "message_id", "left_anti")
 
 
@@ -70,9 +72,14 @@ def write_outbox(messages: DataFrame, outbox_path: str) -> int:
     return int(observed.get.get("n", 0))
 
 
-def read_outbox(spark, outbox_path: str, kind: str | None = None, run_key: str | None = None) -> DataFrame:
-    """Read the outbox, optionally one kind and run key (partition-pruned)."""
-    df = spark.read.option("mergeSchema", "true").parquet(outbox_path)
+def read_outbox(spark, outbox_path: str, kind: str | None = None, run_key: str | None = None,
+                schema: T.StructType = OUTBOX_SCHEMA) -> DataFrame:
+    """Read the outbox, optionally one kind and run key (partition-pruned).
+
+    Pass the messages' own ``schema`` to read the columns they carry beyond
+    the common ones.
+    """
+    df = spark.read.schema(schema).parquet(outbox_path)
     if kind is not None:
         df = df.where(F.col("kind") == kind)
     if run_key is not None:

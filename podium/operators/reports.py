@@ -62,11 +62,12 @@ def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
             values = tagged if values is None else values.unionByName(tagged)
         keys = (tables[parent].select(F.col(parent_column).alias("_parent"))
                 .where(F.col("_parent").isNotNull()).distinct())
+        values = values.groupBy("column_name", "_value").agg(F.count(F.lit(1)).alias("_rows"))  # a hot key is one row
         joined = values.join(keys, F.col("_value") == F.col("_parent"), "left")
         parts.append(joined.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col("_value").isNull()).alias("n_null"),
-            F.count_if(F.col("_value").isNotNull() & F.col("_parent").isNull()).alias("n_orphan")))
+            F.sum("_rows").alias("n_rows"),
+            F.sum(F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(F.col("_value").isNotNull() & F.col("_parent").isNull(), F.col("_rows")).otherwise(0)).alias("n_orphan")))
     counted = parts[0]
     for part in parts[1:]:
         counted = counted.unionByName(part)

@@ -49,22 +49,22 @@ def _send(spark: SparkSession, messages: DataFrame, kind: str, run_key: str, out
     """Write twice-safe to the outbox and return this run's stored messages."""
     outbox = outbox or fresh_work_dir(spark, "outbox")
     write_outbox(messages, outbox)
-    stored = read_outbox(spark, outbox, kind, run_key)
+    stored = read_outbox(spark, outbox, kind, run_key, messages.schema)
     return stored.select(*messages.columns)
 
 
 def top_sessions_digest(spark: SparkSession, base_dir: str, n: int = 5, run_key: str = DEFAULT_RUN_KEY,
-                        outbox: str | None = None) -> DataFrame:
+                        outbox: str | None = None, target_root: str | None = None) -> DataFrame:
     """Session digest for every recipient, appended to the outbox."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, target_root)
     messages = D.session_digest_messages(t.sessions, t.session_speaker_info, t.speaker, t.users, t.user_info,
                                          run_key, n)
     return _send(spark, messages, "session_digest", run_key, outbox).drop("run_key")
 
 
 def top_speakers_digest(spark: SparkSession, base_dir: str, n: int = 3, run_key: str = DEFAULT_RUN_KEY,
-                        outbox: str | None = None) -> DataFrame:
-    t = Tables(spark, base_dir)
+                        outbox: str | None = None, target_root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, target_root)
     messages = D.speaker_digest_messages(t.speaker, t.users, t.user_info, run_key, n)
     return _send(spark, messages, "speaker_digest", run_key, outbox).drop("run_key")
 

@@ -12,6 +12,7 @@ from podium.operators.outbox import OUTBOX_COLUMNS, read_outbox, write_outbox
 from podium.plans.digests import DEFAULT_RUN_KEY
 from podium.session import fresh_work_dir
 from podium.sources.files import write_text_lines
+from podium.sources.snapshots import append, read_or_empty
 from podium.sources.tables import Tables
 
 DEFAULT_AS_OF = N.DEFAULT_AS_OF
@@ -86,7 +87,7 @@ def write_outbox_twice(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_
     outbox = fresh_work_dir(spark, "outbox")
     write_outbox(messages, outbox)
     write_outbox(messages, outbox)
-    return read_outbox(spark, outbox).select(
+    return read_outbox(spark, outbox, schema=messages.schema).select(
         "message_id", "kind", "run_key", "user_id", "email", "greeting_name", "event_title", "start_day",
         "subject", "body")
 
@@ -119,8 +120,9 @@ def daily_outbox_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     stored = read_outbox(spark, outbox, run_key=run_key).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     counts = kinds.join(stored, "kind", "left").select(
         "kind", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_messages"))
-    counts = counts.persist()
-    counts.withColumn("run_key", F.lit(run_key)).write.mode("append").parquet(f"{outbox}_runs")
+    logged = read_or_empty(spark, f"{outbox}_runs", "kind string, n_messages bigint, run_key string")
+    if logged.where(F.col("run_key") == run_key).isEmpty():
+        append(counts.withColumn("run_key", F.lit(run_key)), f"{outbox}_runs")
     return counts
 
 

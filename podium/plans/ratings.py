@@ -35,17 +35,21 @@ FROM speaker_ratings WHERE rating IS NOT NULL GROUP BY speaker_id
 """
 
 
-def _write_back(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Write a refreshed table as a new complete version and read it back."""
-    root = fresh_work_dir(spark, table)
+def _write_back(spark: SparkSession, df: DataFrame, table: str, target_root: str | None) -> DataFrame:
+    """Write a refreshed table as a new complete version and read it back.
+
+    Jobs given the same ``target_root`` read that version from then on.
+    """
+    root = f"{target_root or fresh_work_dir(spark, 'refreshed')}/{table}"
     write_version(df, root)
     return read_latest(spark, root, TABLES[table])
 
 
-def refresh_session_ratings(spark: SparkSession, base_dir: str, ids: Iterable[int] | None = None) -> DataFrame:
+def refresh_session_ratings(spark: SparkSession, base_dir: str, ids: Iterable[int] | None = None,
+                            target_root: str | None = None) -> DataFrame:
     """Recompute stored session rates from votes and write the table back."""
-    t = Tables(spark, base_dir)
-    return _write_back(spark, R.refresh_session_ratings(t.sessions, t.participant_session, ids), "sessions")
+    t = Tables(spark, base_dir, target_root)
+    return _write_back(spark, R.refresh_session_ratings(t.sessions, t.participant_session, ids), "sessions", target_root)
 
 
 REFRESH_SESSION_RATINGS_SQL = """
@@ -60,9 +64,10 @@ DEFAULT_SESSION_IDS = (1, 2, 3)
 
 
 def refresh_session_ratings_for_ids(spark: SparkSession, base_dir: str,
-                                    ids: Iterable[int] = DEFAULT_SESSION_IDS) -> DataFrame:
+                                    ids: Iterable[int] = DEFAULT_SESSION_IDS,
+                                    target_root: str | None = None) -> DataFrame:
     """Refresh only the listed sessions; all others keep their stored rate."""
-    return refresh_session_ratings(spark, base_dir, ids)
+    return refresh_session_ratings(spark, base_dir, ids, target_root)
 
 
 REFRESH_SESSION_RATINGS_FOR_IDS_SQL = """
@@ -73,9 +78,10 @@ FROM sessions s LEFT JOIN (
 """
 
 
-def refresh_speaker_ratings(spark: SparkSession, base_dir: str, ids: Iterable[int] | None = None) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return _write_back(spark, R.refresh_speaker_ratings(t.speaker, t.speaker_ratings, ids), "speaker")
+def refresh_speaker_ratings(spark: SparkSession, base_dir: str, ids: Iterable[int] | None = None,
+                            target_root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, target_root)
+    return _write_back(spark, R.refresh_speaker_ratings(t.speaker, t.speaker_ratings, ids), "speaker", target_root)
 
 
 REFRESH_SPEAKER_RATINGS_SQL = """
@@ -86,9 +92,10 @@ FROM speaker s LEFT JOIN (
 """
 
 
-def refresh_speaker_rating_for_id(spark: SparkSession, base_dir: str, speaker_id: int = 1) -> DataFrame:
+def refresh_speaker_rating_for_id(spark: SparkSession, base_dir: str, speaker_id: int = 1,
+                                  target_root: str | None = None) -> DataFrame:
     """The launched form: refresh one speaker given on the command line."""
-    return refresh_speaker_ratings(spark, base_dir, [speaker_id])
+    return refresh_speaker_ratings(spark, base_dir, [speaker_id], target_root)
 
 
 REFRESH_SPEAKER_RATING_FOR_ID_SQL = """
@@ -127,8 +134,8 @@ WHERE s.speaker_rate IS NULL OR abs(s.speaker_rate - m.r) > 0.05
 """
 
 
-def top_sessions(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    return R.top_sessions(Tables(spark, base_dir).sessions, n)
+def top_sessions(spark: SparkSession, base_dir: str, n: int = 5, target_root: str | None = None) -> DataFrame:
+    return R.top_sessions(Tables(spark, base_dir, target_root).sessions, n)
 
 
 TOP_SESSIONS_SQL = """
@@ -137,8 +144,8 @@ FROM sessions ORDER BY session_rate DESC NULLS LAST, id LIMIT 5
 """
 
 
-def top_speakers(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
-    return R.top_speakers(Tables(spark, base_dir).speaker, n)
+def top_speakers(spark: SparkSession, base_dir: str, n: int = 3, target_root: str | None = None) -> DataFrame:
+    return R.top_speakers(Tables(spark, base_dir, target_root).speaker, n)
 
 
 TOP_SPEAKERS_SQL = """

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or versioned tables put them under the folder
 named by ``spark.checkpoint.dir``, which on a cluster is shared storage
-(HDFS, S3, ...). A session without that setting gets one below the SQL
-warehouse folder, which is also shared on clusters.
+(HDFS, S3, ...) and must be set. A local session without that setting gets a
+folder below the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_podium_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root

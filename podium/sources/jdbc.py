@@ -46,15 +46,22 @@ def append_jdbc(df: DataFrame, url: str, table: str, *, options: dict[str, str]
     writer.save()
 
 
-def keyed_update_statement(target: str, staging: str, key: str, column: str) -> str:
+def keyed_update_statement(target: str, staging: str, key: str, column: str, quote: str = '"') -> str:
     """A set-based update of ``target.column`` from ``staging`` on ``key``.
 
     Rows of ``target`` without a staging row keep their value; staging keys
     absent from ``target`` change nothing (an update, never an insert).
+    ``quote`` encloses names (see ``name_quote``).
     """
-    return (f'UPDATE {target} SET "{column}" = (SELECT s."{column}" FROM {staging} s '
-            f'WHERE s."{key}" = {target}."{key}") '
-            f'WHERE "{key}" IN (SELECT "{key}" FROM {staging})')
+    key, column = f"{quote}{key}{quote}", f"{quote}{column}{quote}"
+    return (f"UPDATE {target} SET {column} = (SELECT s.{column} FROM {staging} s "
+            f"WHERE s.{key} = {target}.{key}) WHERE {key} IN (SELECT {key} FROM {staging})")
+
+
+def name_quote(url: str) -> str:
+    """The sign around names: MySQL and MariaDB read double quotes as text."""
+    return "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
 
 
 def update_by_key_jdbc(updates: DataFrame, url: str, target: str, key: str, column: str,
@@ -72,7 +79,7 @@ def update_by_key_jdbc(updates: DataFrame, url: str, target: str, key: str, colu
     (updates.select(key, column).dropDuplicates([key]).write.format("jdbc").mode("errorifexists")
      .option("url", url).option("dbtable", staging).options(**(options or {})).save())
     try:
-        run_statement(keyed_update_statement(target, staging, key, column))
+        run_statement(keyed_update_statement(target, staging, key, column, name_quote(url)))
     finally:
         # The staging table was created by this call, so this call drops it.
         run_statement(f"DROP TABLE {staging}")

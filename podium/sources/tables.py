@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.schemas import TABLES
+from podium.sources.snapshots import complete_versions, read_latest
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,15 +22,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base_dir).sessions`` reads one table."""
+    """Lazy accessor: ``Tables(spark, base_dir).sessions`` reads one table.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``versions``, a table that a job has refreshed below that folder is
+    read from its latest complete version instead.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, versions: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.versions = versions
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if self.versions and complete_versions(self.spark, f"{self.versions}/{name}"):
+            return read_latest(self.spark, f"{self.versions}/{name}", TABLES[name])
         return read_table(self.spark, self.base_dir, name)
 
 

@@ -27,25 +27,13 @@ def test_median_rank_error(spark, data_root):
         assert (r < v).sum() <= 0.51 * n and (r <= v).sum() >= 0.49 * n
 
 
-def test_heavy_hitters_bounds(spark, data_root):
+def test_most_active_sessions_are_counted_exactly(spark, data_root):
     activity = read_table(spark, f"{data_root}/sf0.01", "session_activity").repartition(6)
-    exact = activity.where("session_id IS NOT NULL").groupBy("session_id").count().toPandas()
-    total = int(exact["count"].sum())
-    counts = dict(zip(exact["session_id"], exact["count"]))
-    ck = sorted(counts.values(), reverse=True)[9]
-    # Small per-task lists: estimates are under the truth by at most rows / (m + 1).
-    for r in X.approx_top_active_sessions(activity, 10, per_task=20).collect():
-        assert 0 <= counts[r["session_id"]] - r["approx_count"] <= total / 21
+    counts = activity.where("session_id IS NOT NULL").groupBy("session_id").count().toPandas()
+    best = counts.sort_values(["count", "session_id"], ascending=[False, True]).head(10)
     top = X.approx_top_active_sessions(activity, 10).collect()
-    assert [r["rank"] for r in top] == list(range(1, 11))
-    chosen = {r["session_id"] for r in top}
-    for r in top:
-        assert abs(r["approx_count"] - counts[r["session_id"]]) <= 0.001 * total
-    for sid, c in counts.items():
-        if c >= ck + 0.002 * total:
-            assert sid in chosen
-        if c < ck - 0.002 * total:
-            assert sid not in chosen
+    assert [(r["rank"], r["session_id"], r["approx_count"]) for r in top] == [
+        (i, s, c) for i, (s, c) in enumerate(zip(best["session_id"], best["count"]), 1)]
 
 
 def test_salted_join_equals_plain_join(spark):
