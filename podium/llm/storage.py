@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from podium.session import fresh_work_dir
 
 
-def written(table: DataFrame, label: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def written(table: DataFrame, label: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``table`` below the shared checkpoint folder and read it back.
 
     The result depends on files only: a lost executor costs a reread, not the
-    work that made the rows.
+    work that made the rows. ``batch_rows`` bounds the rows that Python tasks
+    get at a time during this write, for tables whose rows are large.
     """
-    path = fresh_work_dir(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    path, before = fresh_work_dir(spark, label), spark.conf.get(BATCH_ROWS)
+    try:
+        spark.conf.set(BATCH_ROWS, str(batch_rows or before))
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(table.schema).parquet(path)
