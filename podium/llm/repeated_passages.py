@@ -4,7 +4,8 @@ A passage is a window of consecutive words. Documents are cut where windows
 change their anchor, the word group with the smallest hash inside them: equal
 windows have equal anchors, so the stretches of one anchor hold every copy of
 its windows, wherever the documents lie. Stretches whose anchor occurs in one
-document only are left out. The others go to shards by anchor; each shard
+document only are left out. Of equal stretches, the smallest identifier sends
+its words to the shard of the anchor, so copies cost no traffic; each shard
 builds an FM-index over its stretches (a wavelet matrix over the
 Burrows-Wheeler transform) and streams them through backward search, which
 gives every window the smallest identifier that holds it.
@@ -15,6 +16,7 @@ Words are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -95,46 +97,76 @@ def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return inside, lowest[inside]
 
 
-def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and the anchor of each of its stretches."""
+@dataclass
+class Cuts:
+    """The stretches of some documents: neighbouring windows with one anchor."""
+
+    document: np.ndarray
+    anchor: np.ndarray
+    begin: np.ndarray  # first word
+    end: np.ndarray  # after the last word
+    content: np.ndarray  # a hash of the words
+
+    @classmethod
+    def of(cls, words: np.ndarray, first: np.ndarray) -> Cuts:
+        window, anchor = _anchors(words, first)
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)])
+        last = np.concatenate([new[1:], [len(window)]])[:len(new)] - 1
+        begin, end = window[new], window[last] + WINDOW_WORDS
+        # Sums of words times powers of an odd number; dividing by the first power makes them independent of the place.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(HASH_BASE, len(words)), dtype=np.uint64)])
+        content = mixed((sums[end] - sums[begin]) * _powers(pow(HASH_BASE, -1, 1 << 64), len(words))[begin])
+        return cls(np.searchsorted(first, begin, side="right") - 1, anchor[new], begin, end, content)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _listed(values: np.ndarray, document: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each value is in the list of its document."""
+    owner = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+    return np.isin(values ^ mixed(document.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ mixed(owner))
+
+
+def _document_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, anchor and content of each stretch."""
     for rows, data, offsets in text_slices(batches):
         starts, ends, first = word_bounds(data, offsets)
-        window, anchor = _anchors(word_hashes(data, starts, ends), first)
-        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)]
-        document = np.searchsorted(first, window[new], side="right") - 1
+        cuts = Cuts.of(word_hashes(data, starts, ends), first)
         yield pa.RecordBatch.from_arrays(
-            [rows.column(0).take(pa.array(document)), pa.array(anchor[new].view(np.int64))], ["doc_id", "anchor"])
+            [rows.column(0).take(pa.array(cuts.document)), pa.array(cuts.anchor.view(np.int64)), pa.array(cuts.content.view(np.int64))],
+            ["doc_id", "anchor", "content"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """anchor, doc_id, first window and word hashes of each stretch with a shared anchor."""
+    """Each stretch with a shared anchor; its words only where the document is to send them."""
     for rows, data, offsets in text_slices(batches):
         starts, ends, first = word_bounds(data, offsets)
         words = word_hashes(data, starts, ends)
-        window, anchor = _anchors(words, first)
-        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)])
-        last = np.concatenate([new[1:], [len(window)]])[:len(new)] - 1
-        document = np.searchsorted(first, window[new], side="right") - 1
-        lists = rows.column(2).combine_chunks() if isinstance(rows.column(2), pa.ChunkedArray) else rows.column(2)
-        wanted = np.repeat(np.arange(rows.num_rows), np.diff(lists.offsets.to_numpy()))
-        values = lists.flatten().to_numpy().view(np.uint64)
-        shared = np.isin(anchor[new] ^ mixed(document.astype(np.uint64)), values ^ mixed(wanted.astype(np.uint64)))
-        packed = words.tobytes()
-        begin, end = window[new][shared], window[last][shared] + WINDOW_WORDS
+        cuts = Cuts.of(words, first)
+        shared = _listed(cuts.anchor, cuts.document, rows.column(2))
+        document, begin, content = cuts.document[shared], cuts.begin[shared], cuts.content[shared]
+        sends, packed = _listed(content, document, rows.column(3)), words.tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[new][shared].view(np.int64)), rows.column(0).take(pa.array(document[shared])),
-             pa.array((begin - first[document[shared]]).astype(np.int64)),
-             pa.array([packed[8 * a:8 * b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
-            ["anchor", "doc_id", "first_window", "words"])
+            [pa.array(cuts.anchor[shared].view(np.int64)), pa.array(content.view(np.int64)), rows.column(0).take(pa.array(document)),
+             pa.array((begin - first[document]).astype(np.int32)),
+             pa.array([packed[8 * a:8 * b] if s else None
+                       for a, b, s in zip(begin.tolist(), cuts.end[shared].tolist(), sends.tolist())], pa.binary())],
+            ["anchor", "content", "doc_id", "first_window", "words"])
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every stretch of a shard, the smallest doc_id that holds each of its windows."""
+    """For every stretch sent to a shard, the smallest doc_id that holds each of its windows."""
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
-    table = pa.Table.from_batches(rows).combine_chunks()
-    stretches, owners = table["words"].to_pylist(), table["low_id"].to_numpy()
+    table = pa.Table.from_batches(rows)
+    both = table["anchor"].to_numpy() ^ mixed(table["content"].to_numpy().view(np.uint64).copy()).view(np.int64)
+    table = table.take(pa.array(np.unique(both, return_index=True)[1])).combine_chunks()  # one document may send a stretch twice
+    stretches, owners = table["words"].to_pylist(), table["doc_id"].to_numpy()
     sizes = np.array([len(s) // 8 for s in stretches])
     words = np.frombuffer(b"".join(stretches), np.uint64)
     at = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)
@@ -155,24 +187,26 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for start in range(0, len(sizes), 10_000):
         end = min(start + 10_000, len(sizes))
         yield pa.RecordBatch.from_arrays(
-            [table["anchor"].slice(start, end - start).combine_chunks(), table["words"].slice(start, end - start).combine_chunks(),
+            [table["anchor"].slice(start, end - start).combine_chunks(), table["content"].slice(start, end - start).combine_chunks(),
              pa.ListArray.from_arrays(pa.array((bounds[start:end + 1] - bounds[start]).astype(np.int32)),
-                                      pa.array(lowest[bounds[start]:bounds[end]]))], ["anchor", "words", "holders"])
+                                      pa.array(lowest[bounds[start]:bounds[end]]))], ["anchor", "content", "holders"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id and windows: first words of all windows that a smaller doc_id holds too."""
     texts = docs.select("doc_id", "text")
-    anchors = texts.mapInArrow(_document_anchors, "doc_id long, anchor long")
+    cuts = texts.mapInArrow(_document_cuts, "doc_id long, anchor long, content long")
     beside = Window.partitionBy("anchor").orderBy("doc_id")
-    shared = anchors.select("doc_id", "anchor", F.lag("doc_id").over(beside).alias("above"), F.lead("doc_id").over(beside).alias("below")) \
-        .filter("above <> doc_id or below <> doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    same = Window.partitionBy("anchor", "content").orderBy("doc_id")
+    shared = cuts.select("*", F.lag("doc_id").over(beside).alias("above"), F.lead("doc_id").over(beside).alias("below")) \
+        .filter("above <> doc_id or below <> doc_id") \
+        .select("doc_id", "anchor", F.when(F.row_number().over(same) == 1, F.col("content")).alias("sent")) \
+        .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"), F.collect_set("sent").alias("sent"))
     stretches = written(texts.join(shared, "doc_id").mapInArrow(
-        _stretches, "anchor long, doc_id long, first_window long, words binary"), "shared-stretches")
-    distinct = stretches.groupBy("anchor", "words").agg(F.min("doc_id").alias("low_id"))
-    found = distinct.repartition("anchor").mapInArrow(_search_shard, "anchor long, words binary, holders array<long>")
-    key = lambda table: table.withColumn("stretch", F.xxhash64("words")).drop("words")  # 128 bits with the anchor
-    matched = key(stretches).join(key(found), ["anchor", "stretch"]).select(
+        _stretches, "anchor long, content long, doc_id long, first_window int, words binary"), "shared-stretches")
+    found = stretches.filter("words is not null").select("anchor", "content", "doc_id", "words").repartition("anchor").mapInArrow(
+        _search_shard, "anchor long, content long, holders array<long>")
+    matched = stretches.drop("words").join(found, ["anchor", "content"]).select(
         "doc_id", F.expr("transform(filter(sequence(0, size(holders) - 1), i -> holders[i] < doc_id), i -> i + first_window)").alias("w"))
     return matched.filter("size(w) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("w")).alias("windows"))
 
