@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, functions as F, types as T
 
-from podium.sources.snapshots import append, path_exists
+from podium.sources.snapshots import append, path_exists, read_or_empty
 
 OUTBOX_COLUMNS = ["message_id", "kind", "run_key", "user_id", "email", "subject", "body"]
 # Declared, so that an empty outbox can be read and run keys such as 07 or a date stay text.
@@ -104,3 +104,31 @@ def deliver(messages: DataFrame, transport) -> DataFrame:
         for batch in batches:
             yield transport(batch)[["message_id", "delivered", "detail"]]
     return messages.mapInPandas(run, DELIVERY_STATUS)
+
+
+MOST_OFFERS = 3
+
+
+def delivery_state(messages: DataFrame, log_path: str, most_offers: int = MOST_OFFERS) -> DataFrame:
+    """``messages`` with ``n_offers`` and ``status``, by the answers in the delivery log.
+
+    ``sent`` and ``refused`` are final, and so is ``given_up`` after
+    ``most_offers`` offers; all others are ``pending``.
+    """
+    log = read_or_empty(messages.sparkSession, log_path, DELIVERY_STATUS)
+    offers = log.groupBy("message_id").agg(F.count("*").cast("int").alias("n_offers"), F.bool_or("delivered").alias("_sent"),
+                                           F.bool_or(F.col("detail") == "refused").alias("_refused"))
+    status = (F.when(F.col("_sent"), "sent").when(F.col("_refused"), "refused")
+              .when(F.col("n_offers") >= most_offers, "given_up").otherwise("pending"))
+    return (messages.join(offers, "message_id", "left").withColumn("status", status)
+            .withColumn("n_offers", F.coalesce("n_offers", F.lit(0))).drop("_sent", "_refused"))
+
+
+def deliver_pending(messages: DataFrame, log_path: str, transport, most_offers: int = MOST_OFFERS) -> None:
+    """Offer every pending message once and append the answers to the delivery log.
+
+    ``transport`` also sees ``n_offers``, the earlier offers of a message; it
+    answers ``refused`` as detail where another offer is pointless.
+    """
+    pending = delivery_state(messages, log_path, most_offers).where("status = 'pending'")
+    append(deliver(pending, transport), log_path)

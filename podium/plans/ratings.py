@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.operators import ratings as R
+from podium.operators import fair_ratings, ratings as R
 from podium.plans.jobs import merge_vote_runs, split_into_runs
 from podium.schemas import TABLES
 from podium.session import fresh_work_dir
@@ -201,3 +201,8 @@ SELECT session_id, count(rating) AS n_ratings, sum(rating)::BIGINT AS rating_sum
        (sum(rating) / count(rating))::DOUBLE AS session_rate
 FROM participant_session WHERE rating IS NOT NULL GROUP BY session_id
 """
+
+
+def fair_session_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session ratings corrected for their voters' generosity; few votes pull towards the mean."""
+    return fair_ratings.fair_session_ratings(Tables(spark, base_dir).participant_session)
