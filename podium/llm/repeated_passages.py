@@ -196,11 +196,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id and windows: first words of all windows that a smaller doc_id holds too."""
     texts = docs.select("doc_id", "text")
     cuts = texts.mapInArrow(_document_cuts, "doc_id long, anchor long, content long")
-    beside = Window.partitionBy("anchor").orderBy("doc_id")
-    same = Window.partitionBy("anchor", "content").orderBy("doc_id")
-    shared = cuts.select("*", F.lag("doc_id").over(beside).alias("above"), F.lead("doc_id").over(beside).alias("below")) \
-        .filter("above <> doc_id or below <> doc_id") \
-        .select("doc_id", "anchor", F.when(F.row_number().over(same) == 1, F.col("content")).alias("sent")) \
+    around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("doc_id")
+    shared = cuts.repartition("anchor").withColumn("copy", F.row_number().over(same)) \
+        .select("*", F.min("doc_id").over(around).alias("lowest"), F.max("doc_id").over(around).alias("highest")) \
+        .filter("lowest <> highest") \
+        .select("doc_id", "anchor", F.when(F.col("copy") == 1, F.col("content")).alias("sent")) \
         .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"), F.collect_set("sent").alias("sent"))
     stretches = written(texts.join(shared, "doc_id").mapInArrow(
         _stretches, "anchor long, content long, doc_id long, first_window int, words binary"), "shared-stretches")
