@@ -8,7 +8,11 @@ document only are left out. Of equal stretches, the smallest identifier sends
 its words to the shard of the anchor, so copies cost no traffic; each shard
 builds an FM-index over its stretches (a wavelet matrix over the
 Burrows-Wheeler transform) and streams them through backward search, which
-gives every window the smallest identifier that holds it.
+gives every window the smallest identifier that holds it. A shard builds one
+index after another, each over a bounded number of words.
+
+An anchor with very many different stretches, such as a common phrase, would
+need an index of any size. Its windows are grouped by their hashes instead.
 
 Words are compared by 64-bit hashes.
 """
@@ -27,6 +31,9 @@ from podium.llm.text import HASH_BASE, joined_words, mixed, text_slices, word_bo
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
+STRETCH_WINDOWS = 64  # at most, also where words repeat on and on
+INDEXED_STRETCHES = 1 << 15  # different ones of an anchor, at most
+INDEX_BYTES = 1 << 23  # of stretches, after which the next anchor begins a new index
 
 
 class FmIndex:
@@ -111,12 +118,25 @@ class Cuts:
     def of(cls, words: np.ndarray, first: np.ndarray) -> Cuts:
         window, anchor = _anchors(words, first)
         new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1)])[:len(anchor)])
-        last = np.concatenate([new[1:], [len(window)]])[:len(new)] - 1
-        begin, end = window[new], window[last] + WINDOW_WORDS
+        counts = np.diff(np.append(new, len(window)))
+        if counts.max(initial=0) > STRETCH_WINDOWS:
+            new = np.flatnonzero((np.arange(len(window)) - np.repeat(new, counts)) % STRETCH_WINDOWS == 0)
+            counts = np.diff(np.append(new, len(window)))
+        begin, end = window[new], window[new + counts - 1] + WINDOW_WORDS
+        return cls(np.searchsorted(first, begin, side="right") - 1, anchor[new], begin, end, cls._contents(words, begin, end))
+
+    @staticmethod
+    def _contents(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         # Sums of words times powers of an odd number; dividing by the first power makes them independent of the place.
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(HASH_BASE, len(words)), dtype=np.uint64)])
-        content = mixed((sums[end] - sums[begin]) * _powers(pow(HASH_BASE, -1, 1 << 64), len(words))[begin])
-        return cls(np.searchsorted(first, begin, side="right") - 1, anchor[new], begin, end, content)
+        return mixed((sums[end] - sums[begin]) * _powers(pow(HASH_BASE, -1, 1 << 64), len(words))[begin])
+
+    def windows(self, words: np.ndarray, chosen: np.ndarray) -> Cuts:
+        """Every window of the chosen stretches as a stretch of its own."""
+        counts = (self.end - self.begin)[chosen] - WINDOW_WORDS + 1
+        begin = np.repeat(self.begin[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return Cuts(np.repeat(self.document[chosen], counts), np.repeat(self.anchor[chosen], counts), begin, begin + WINDOW_WORDS,
+                    self._contents(words, begin, begin + WINDOW_WORDS))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -142,30 +162,59 @@ def _document_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each stretch with a shared anchor; its words only where the document is to send them."""
+    """Each stretch with a shared anchor; its words only where the document is to send them.
+
+    Stretches of crowded anchors come as single windows without words.
+    """
     for rows, data, offsets in text_slices(batches):
         starts, ends, first = word_bounds(data, offsets)
         words = word_hashes(data, starts, ends)
-        cuts = Cuts.of(words, first)
+        cuts, packed = Cuts.of(words, first), words.tobytes()
+
+        def found(cuts: Cuts, single: bool, sends: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(cuts.anchor.view(np.int64)), pa.array(cuts.content.view(np.int64)), rows.column(0).take(pa.array(cuts.document)),
+                 pa.array((cuts.begin - first[cuts.document]).astype(np.int32)), pa.array(np.full(len(sends), single)),
+                 pa.array([packed[8 * a:8 * b] if s else None
+                           for a, b, s in zip(cuts.begin.tolist(), cuts.end.tolist(), sends.tolist())], pa.binary())],
+                ["anchor", "content", "doc_id", "first_window", "single", "words"])
+
         shared = _listed(cuts.anchor, cuts.document, rows.column(2))
-        document, begin, content = cuts.document[shared], cuts.begin[shared], cuts.content[shared]
-        sends, packed = _listed(content, document, rows.column(3)), words.tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cuts.anchor[shared].view(np.int64)), pa.array(content.view(np.int64)), rows.column(0).take(pa.array(document)),
-             pa.array((begin - first[document]).astype(np.int32)),
-             pa.array([packed[8 * a:8 * b] if s else None
-                       for a, b, s in zip(begin.tolist(), cuts.end[shared].tolist(), sends.tolist())], pa.binary())],
-            ["anchor", "content", "doc_id", "first_window", "words"])
+        indexed = Cuts(*(part[shared] for part in (cuts.document, cuts.anchor, cuts.begin, cuts.end, cuts.content)))
+        yield found(indexed, False, _listed(indexed.content, indexed.document, rows.column(3)))
+        crowded = _listed(cuts.anchor, cuts.document, rows.column(4))
+        if crowded.any():
+            windows = cuts.windows(words, crowded)
+            yield found(windows, True, np.zeros(len(windows.begin), bool))
+
+
+def index_runs(batches: Iterator[pa.RecordBatch], most_bytes: int = INDEX_BYTES) -> Iterator[pa.Table]:
+    """Cut rows in order of anchor and content into runs of whole anchors, each stretch once."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor, content = batch["anchor"].to_numpy(), batch["content"].to_numpy()
+        next_anchor = np.append(last is None or last[0] != anchor[0], anchor[1:] != anchor[:-1])
+        new = next_anchor | np.append(last is None or last[1] != content[0], content[1:] != content[:-1])
+        last = anchor[-1], content[-1]
+        batch, borders = batch.filter(pa.array(new)), np.flatnonzero(next_anchor[new])
+        if size >= most_bytes and len(borders):
+            yield pa.Table.from_batches([*held, batch[:borders[0]]]).combine_chunks()
+            held, size, batch = [], 0, batch[borders[0]:]
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every stretch sent to a shard, the smallest doc_id that holds each of its windows."""
-    rows = [b for b in batches if b.num_rows]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows)
-    both = table["anchor"].to_numpy() ^ mixed(table["content"].to_numpy().view(np.uint64).copy()).view(np.int64)
-    table = table.take(pa.array(np.unique(both, return_index=True)[1])).combine_chunks()  # one document may send a stretch twice
+    for run in index_runs(batches):
+        yield from _search(run)
+
+
+def _search(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For every stretch of an index, the smallest doc_id that holds each of its windows."""
     stretches, owners = table["words"].to_pylist(), table["doc_id"].to_numpy()
     sizes = np.array([len(s) // 8 for s in stretches])
     words = np.frombuffer(b"".join(stretches), np.uint64)
@@ -198,15 +247,19 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     cuts = texts.mapInArrow(_document_cuts, "doc_id long, anchor long, content long")
     around, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content").orderBy("doc_id")
     shared = cuts.repartition("anchor").withColumn("copy", F.row_number().over(same)) \
-        .select("*", F.min("doc_id").over(around).alias("lowest"), F.max("doc_id").over(around).alias("highest")) \
+        .select("*", F.min("doc_id").over(around).alias("lowest"), F.max("doc_id").over(around).alias("highest"),
+                (F.count_if(F.col("copy") == 1).over(around) > INDEXED_STRETCHES).alias("crowded")) \
         .filter("lowest <> highest") \
-        .select("doc_id", "anchor", F.when(F.col("copy") == 1, F.col("content")).alias("sent")) \
-        .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"), F.collect_set("sent").alias("sent"))
+        .groupBy("doc_id").agg(F.expr("collect_set(anchor) filter (where not crowded)").alias("anchors"),
+                               F.expr("collect_set(content) filter (where not crowded and copy = 1)").alias("sent"),
+                               F.expr("collect_set(anchor) filter (where crowded)").alias("crowded"))
     stretches = written(texts.join(shared, "doc_id").mapInArrow(
-        _stretches, "anchor long, content long, doc_id long, first_window int, words binary"), "shared-stretches")
-    found = stretches.filter("words is not null").select("anchor", "content", "doc_id", "words").repartition("anchor").mapInArrow(
-        _search_shard, "anchor long, content long, holders array<long>")
-    matched = stretches.drop("words").join(found, ["anchor", "content"]).select(
+        _stretches, "anchor long, content long, doc_id long, first_window int, single boolean, words binary"), "shared-stretches")
+    indexed = stretches.filter("words is not null").select("anchor", "content", "doc_id", "words") \
+        .repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+            _search_shard, "anchor long, content long, holders array<long>")
+    found = indexed.union(stretches.filter("single").groupBy("anchor", "content").agg(F.array(F.min("doc_id")).alias("holders")))
+    matched = stretches.drop("single", "words").join(found, ["anchor", "content"]).select(
         "doc_id", F.expr("transform(filter(sequence(0, size(holders) - 1), i -> holders[i] < doc_id), i -> i + first_window)").alias("w"))
     return matched.filter("size(w) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("w")).alias("windows"))
 
