@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import attention_lm, bpe, decontaminate, exact_dedup, language, quality, repeated_passages, simhash, token_files, toxicity
+from podium.llm import (attention_lm, bpe, decontaminate, exact_dedup, language, periodic_runs, quality, repeated_passages,
+                        shuffled_shards, simhash, token_files, toxicity)
 from podium.llm.sampling import fold
 from podium.session import fresh_work_dir
 
@@ -107,3 +108,22 @@ def text_likelihoods(spark: SparkSession, folder: str, folds: int = 7, held_fold
     docs = table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", folds) != held_fold).alias("learn"))
     return attention_lm.score_texts(docs, tokenizer_file or vocabulary_file()).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shuffled_training_shards(spark: SparkSession, folder: str, shards: int = 8, target: str | None = None) -> DataFrame:
+    """Write all documents to shards in random order (below ``target``, or a new work folder); where each one went."""
+    dealt = shuffled_shards.write_shards(table(spark, folder, "documents"), target or fresh_work_dir(spark, "shards"), shards)
+    return dealt.select(
+        "doc_id", shuffled_shards.text_bytes("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the longest one, and digests of all runs and of the text without repetitions."""
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
+    return periodic_runs.periodic_runs(docs).selectExpr(
+        "*", "array_max(transform(runs, r -> struct(r.length, -r.start, -r.period))) as longest").selectExpr(
+        "doc_id", "cast(size(runs) as long) as n_runs", "-longest.col2 as start", "longest.length", "-longest.col3 as period",
+        "1000 * longest.length div -longest.col3 as exponent_milli",
+        f"sha2(cast({lines} as binary), 256) as runs_sha256", "sha2(cast(collapsed_text as binary), 256) as collapsed_sha256")
