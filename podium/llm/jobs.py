@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.llm import (attention_lm, bpe, decontaminate, exact_dedup, language, periodic_runs, quality, repeated_passages,
-                        shuffled_shards, simhash, token_files, toxicity)
+from podium.llm import (attention_lm, bpe, collocations as phrases, decontaminate, exact_dedup, language, periodic_runs,
+                        quality, repeated_passages, shuffled_shards, simhash, token_files, toxicity)
 from podium.llm.sampling import fold
 from podium.session import fresh_work_dir
 
@@ -119,6 +119,11 @@ def shuffled_training_shards(spark: SparkSession, folder: str, shards: int = 8,
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document: its number of runs, the longest one, and digests of all runs and of the text without repetitions."""
     lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
