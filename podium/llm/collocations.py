@@ -23,6 +23,7 @@ from podium.llm.text import LOWER_ASCII, joined_words, mixed, text_slices, word_
 from podium.operators.ranking import top_n_per_group
 
 TRIE_BYTES = 8 << 20
+PART_BITS = 33  # of an id made by monotonically_increasing_id, below the number of its partition
 NO_LANGUAGE = "und"
 PIECE_END = 10
 
@@ -95,24 +96,32 @@ def _tallied(docs: DataFrame, read) -> DataFrame:
     return docs.mapInArrow(tallies, TALLY).groupBy("lang", "size", "phrase").agg(F.sum("seen").alias("seen"))
 
 
-def _tries(phrases: DataFrame) -> Iterator[tuple[Broadcast, int]]:
-    """One trie after another, each of a range of ``phrases`` (lang, phrase, id in order), with its first id."""
+def _tries(phrases: DataFrame, trie_bytes: int) -> Iterator[Broadcast]:
+    """One (trie, ids of its keys) after another, of neighbouring parts of ``phrases`` (lang, phrase, id) that fit together."""
     spark = phrases.sparkSession
-    for part in sorted(r[0] for r in phrases.select(F.shiftright("id", 33)).distinct().collect()):
-        keys = phrases.filter(F.col("id").between(part << 33, (part + 1 << 33) - 1)).orderBy("id").select(
-            F.concat_ws("\n", "lang", "phrase").cast("binary").alias("key")).toArrow()["key"].combine_chunks().cast(pa.large_binary())
+    sizes = phrases.groupBy(F.shiftright("id", PART_BITS).alias("part")).agg(F.sum(F.octet_length("phrase")).alias("bytes"))
+    groups, filled = [], trie_bytes
+    for part, size in sorted(map(tuple, sizes.collect())):
+        if filled + size > trie_bytes:
+            groups.append([part, part])
+            filled = 0
+        groups[-1][1], filled = part, filled + size
+    for first, last in groups:
+        rows = phrases.filter(F.col("id").between(first << PART_BITS, (last + 1 << PART_BITS) - 1)).orderBy("id").select(
+            "id", F.concat_ws("\n", "lang", "phrase").cast("binary").alias("key")).toArrow()
+        keys = rows["key"].combine_chunks().cast(pa.large_binary())
         bounds = np.frombuffer(keys.buffers()[1], np.int64)[keys.offset:keys.offset + len(keys) + 1]
-        trie = spark.sparkContext.broadcast(build_trie(np.frombuffer(keys.buffers()[2], np.uint8), bounds))
-        yield trie, part << 33
+        trie = spark.sparkContext.broadcast((build_trie(np.frombuffer(keys.buffers()[2], np.uint8), bounds), rows["id"].to_numpy()))
+        yield trie
         trie.destroy()
 
 
 def _numbered(phrases: DataFrame, trie_bytes: int) -> DataFrame:
-    """lang, phrase, id: in byte order and in parts small enough for a trie; an id is the part (times 2 ** 33) plus the place in it."""
+    """lang, phrase, id: in byte order; an id is a part, of about half a trie at most, and the place in it."""
     total = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
-    ordered = phrases.select("lang", "phrase").repartitionByRange(total // trie_bytes + 1, "lang", "phrase")
     key = F.concat_ws("\n", "lang", "phrase")
-    return written(ordered.sortWithinPartitions(key).withColumn("id", F.monotonically_increasing_id()), "phrases")
+    ordered = phrases.select("lang", "phrase").repartitionByRange(2 * total // trie_bytes + 1, key).sortWithinPartitions(key)
+    return written(ordered.withColumn("id", F.monotonically_increasing_id()), "phrases")
 
 
 def count_phrases(docs: DataFrame, phrases: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
@@ -121,15 +130,16 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, trie_bytes: int = TRIE_BY
     Phrases are words in lower case joined by one space; none that never occurs is returned.
     """
     numbered, parts = _numbered(phrases, trie_bytes), []
-    for trie, first in _tries(numbered):
-        def counts(batches: Iterator[pa.RecordBatch], trie=trie, first=first) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(int(trie.value.key.max(initial=NONE)) + 1, np.int64)
+    for shared in _tries(numbered, trie_bytes):
+        def counts(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            trie, ids = shared.value
+            totals = np.zeros(len(ids), np.int64)
             for part in text_slices(batches):
-                found = [keys for _, keys in Words(*part).matches(trie.value)]
+                found = [keys for _, keys in Words(*part).matches(trie)]
                 if found:
                     totals += np.bincount(np.concatenate(found), minlength=len(totals))
             seen = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_arrays([pa.array(seen + first), pa.array(totals[seen])], ["id", "seen"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(totals[seen])], ["id", "seen"])
 
         parts.append(written(docs.mapInArrow(counts, "id long, seen long").groupBy("id").agg(F.sum("seen").alias("seen")), "phrase-counts"))
     if not parts:
@@ -140,9 +150,9 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, trie_bytes: int = TRIE_BY
 def _longer(docs: DataFrame, phrases: DataFrame, size: int, min_count: int, trie_bytes: int) -> DataFrame:
     """Phrases of ``size`` words that occur often enough and begin with one of ``phrases``."""
     parts = []
-    for trie, _ in _tries(_numbered(phrases, trie_bytes)):
-        def extended(words: Words, trie=trie) -> Iterator[pa.RecordBatch]:
-            begins = [places for places, _ in words.matches(trie.value)]
+    for shared in _tries(_numbered(phrases, trie_bytes), trie_bytes):
+        def extended(words: Words, shared=shared) -> Iterator[pa.RecordBatch]:
+            begins = [places for places, _ in words.matches(shared.value[0])]
             if begins:
                 yield words.tally(size, np.concatenate(begins))
 

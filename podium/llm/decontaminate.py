@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 ERROR_RATE = 0.07
 MIN_CHARS = 40
 BLOCK_CHARS = 4_000_000
+WHOLE_WORDS = -1  # error budget of an item that must occur unchanged, as whole words
+UNSPACED = "\u2e80"  # Chinese and Japanese characters begin here
 
 
 def normalise(text: str) -> str:
@@ -29,15 +31,16 @@ def normalise(text: str) -> str:
 class ItemIndex:
     """The pieces of a block of benchmark items, and patterns to verify them."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
+    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int):
         pieces = defaultdict(list)
         self.items = []
         for item_id, text in items:
-            budget = int(error_rate * len(text))
+            budget = int(error_rate * len(text)) if len(text) >= min_chars else WHOLE_WORDS
             number = len(self.items)
             self.items.append((item_id, text, budget))
-            for i in range(budget + 1):
-                start, end = i * len(text) // (budget + 1), (i + 1) * len(text) // (budget + 1)
+            count = max(budget, 0) + 1
+            for i in range(count):
+                start, end = i * len(text) // count, (i + 1) * len(text) // count
                 pieces[text[start:end]].append((number, start))
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
@@ -54,9 +57,11 @@ class ItemIndex:
                 around[number].add(end + 1 - size - start)
         for number, begins in around.items():
             item_id, item, budget = self.items[number]
-            whole = next((b for b in sorted(begins) if b >= 0 and text.startswith(item, b)), None)
+            whole = next((b for b in sorted(begins) if b >= 0 and text.startswith(item, b) and (
+                budget != WHOLE_WORDS or _stands_alone(text, b, b + len(item)))), None)
             if whole is not None:
                 yield item_id, 0, whole + len(item)
+            if whole is not None or budget == WHOLE_WORDS:
                 continue
             best = (budget + 1, 0)
             for first, last in _joined(sorted(begins), len(item) + 2 * budget):
@@ -67,6 +72,12 @@ class ItemIndex:
                 yield item_id, *best
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """True unless the part cuts through a word. Scripts without spaces between words have no such borders."""
+    joined = lambda at: 0 < at < len(text) and all(c.isalnum() and c < UNSPACED for c in text[at - 1:at + 1])
+    return not joined(start) and not joined(end)
+
+
 def _joined(begins: list[int], reach: int) -> Iterator[tuple[int, int]]:
     """First and last of each run of starts that lie within ``reach``."""
     first = last = begins[0]
@@ -100,11 +111,11 @@ def best_distance(pattern: str, text: str) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=1)
-def _index(items: tuple[tuple[int, str], ...], error_rate: float) -> ItemIndex:
-    return ItemIndex(items, error_rate)
+def _index(items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int) -> ItemIndex:
+    return ItemIndex(items, error_rate, min_chars)
 
 
-def _blocks(items: DataFrame, min_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
+def _blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """Normalised benchmark items, in blocks of about BLOCK_CHARS characters."""
     usable = items.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -112,7 +123,7 @@ def _blocks(items: DataFrame, min_chars: int) -> Iterator[tuple[tuple[int, str],
     for block in range(count):
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
         texts = sorted((r.item_id, normalise(r.text)) for r in rows)
-        yield tuple((i, t) for i, t in texts if len(t) >= min_chars)
+        yield tuple((i, t) for i, t in texts if t)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE,
@@ -121,16 +132,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_rate: float = ERR
 
     A document holds an item if a part of its normalised text is within
     ``error_rate`` times the item's length of edits; ``end`` is where that part
-    ends. Items under ``min_chars`` characters say too little to be told from
-    chance and match nothing, nor do null texts. Items are a stated query set:
+    ends. Items under ``min_chars`` characters must occur unchanged and as
+    whole words, since edits would make them match by chance; null and blank
+    ones match nothing. Items are a stated query set:
     they are searched in blocks of bounded size, each against all documents.
     """
     found = None
-    for block in _blocks(items, min_chars):
+    for block in _blocks(items):
         shared = docs.sparkSession.sparkContext.broadcast(block)  # at most about BLOCK_CHARS characters
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = _index(shared.value, error_rate)
+            index = _index(shared.value, error_rate, min_chars)
             for batch in batches:
                 rows = [(doc_id.as_py(), *match) for doc_id, text in zip(batch.column(0), batch.column(1))
                         for match in index.matches(normalise(text.as_py() or ""))]
@@ -147,11 +159,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERR
                       min_chars: int = MIN_CHARS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns."""
     at = docs.columns.index("text")
-    for block in _blocks(items, min_chars):
+    for block in _blocks(items):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = _index(shared.value, error_rate)
+            index = _index(shared.value, error_rate, min_chars)
             for batch in batches:
                 yield batch.filter(pa.array(
                     [next(index.matches(normalise(text.as_py() or "")), None) is None for text in batch.column(at)], pa.bool_()))

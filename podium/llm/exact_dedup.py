@@ -23,12 +23,14 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 LEAD_CHARS = 24
 
 
-def _sorted_by_content(docs: DataFrame, *more) -> DataFrame:
-    """doc_id, content (normalised text), text_sha256 and ``more``, in order of content."""
-    content = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
-    keyed = docs.select("doc_id", content.alias("content"), *more).select(
-        "*", F.substring("content", 1, LEAD_CHARS).alias("lead"), F.sha2("content", 256).alias("text_sha256"))
-    order = ["lead", "text_sha256", "doc_id"]
+def _normalised(text: str):
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+
+
+def _sorted_by_content(docs: DataFrame, carried) -> DataFrame:
+    """doc_id, text_sha256 and the column ``carried``, in order of normalised text. Nothing else of a row is shuffled."""
+    content, order = _normalised("text"), ["lead", "text_sha256", "doc_id"]
+    keyed = docs.select("doc_id", F.substring(content, 1, LEAD_CHARS).alias("lead"), F.sha2(content, 256).alias("text_sha256"), carried)
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("lead")
 
 
@@ -82,7 +84,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     with the smallest ``doc_id`` stays; of repeated rows with that identifier,
     one. An empty table gives an empty result; extra columns are ignored.
     """
-    runs = written(_sorted_by_content(docs).mapInArrow(
+    ordered = _sorted_by_content(docs, _normalised("text").alias("content")).select("doc_id", "content", "text_sha256")
+    runs = written(ordered.mapInArrow(
         _runs, "doc_id long, text_sha256 string, keep_id long, run_size long, first boolean, border boolean, part int"),
         "content-runs")
     across = runs.filter("border and first").groupBy("text_sha256").agg(
@@ -110,7 +113,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
                     [kept.column(3), kept.column(2), edge, pa.repeat(pa.scalar(part, pa.int32()), kept.num_rows)],
                     ["row", "text_sha256", "opening", "part"])
 
-    ordered = _sorted_by_content(docs, row).select("doc_id", "content", "text_sha256", "row")
+    ordered = _sorted_by_content(docs, row).select(
+        "doc_id", _normalised("row.text").alias("content"), "text_sha256", "row")
     schema = ordered.select("row", "text_sha256").schema.add("opening", "boolean").add("part", "integer")
     found = written(ordered.mapInArrow(firsts, schema), "distinct-contents")
     opening = found.filter("opening").select("text_sha256").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from podium.llm import (attention_lm, bpe, collocations as phrases, decontaminate, exact_dedup, language, periodic_runs,
                         quality, repeated_passages, shuffled_shards, simhash, token_files, toxicity)
-from podium.llm.sampling import fold
+from podium.llm.sampling import fold, labelled_texts
 from podium.session import fresh_work_dir
 
 
@@ -55,14 +55,17 @@ GOOD_CHANCE = 0.5
 def quality_model(spark: SparkSession, folder: str) -> quality.OrdinalModel | None:
     """The quality model fitted on the rated documents of a folder."""
     ratings = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
-    return quality.train_quality_model(table(spark, folder, "documents").select("doc_id", "text").join(ratings, "doc_id"))
+    return quality.train_quality_model(
+        labelled_texts(table(spark, folder, "documents"), ratings, "grade", quality.SAMPLE_PER_GRADE))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str, grade: float = 1,
                    good_chance: float = GOOD_CHANCE) -> DataFrame:
-    """The rows of ``docs`` likely to be of ``grade`` or better, by the folder's ratings."""
-    scored = quality.score_quality(docs, quality_model(spark, folder), grade)
-    return scored.filter(F.col("good_chance") >= good_chance).select(docs.columns)
+    """The rows of ``docs`` likely to be of ``grade`` or better, by the folder's ratings, all columns as they are."""
+    aside = {c: f"{c} (input)" for c in docs.columns if c in ("expected_grade", "good_chance")}
+    scored = quality.score_quality(docs.withColumnsRenamed(aside), quality_model(spark, folder), grade)
+    kept = scored.filter(F.col("good_chance") >= good_chance).drop("expected_grade", "good_chance")
+    return kept.withColumnsRenamed({now: name for name, now in aside.items()})
 
 
 def document_quality(spark: SparkSession, folder: str, grade: float = 1, good_chance: float = GOOD_CHANCE) -> DataFrame:
@@ -73,11 +76,11 @@ def document_quality(spark: SparkSession, folder: str, grade: float = 1, good_ch
 
 
 def document_toxicity(spark: SparkSession, folder: str, folds: int = 4, held_fold: int = 2,
-                      threshold: float = 0.3) -> DataFrame:
-    """How likely every document is toxic, learned from all folds but one."""
+                      threshold: float = 0.3, per_label: int = 20_000) -> DataFrame:
+    """How likely every document is toxic, learned from about ``per_label`` documents of each label in all folds but one."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").filter(fold("doc_id", folds) != held_fold).select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(labelled_texts(docs, labels, "toxic", per_label))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", folds) == held_fold).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -63,7 +63,7 @@ def build_trie(data: np.ndarray, bounds: np.ndarray) -> Trie:
     parents, letters, last = _nodes(data, bounds)
     families = np.flatnonzero(np.append(True, parents[2:] != parents[1:-1])) + 1 if len(parents) > 1 else np.empty(0, np.int64)
     sizes = np.diff(np.append(families, len(parents)))
-    taken = np.zeros(2 * len(parents) + 4 * BYTES, bool)
+    taken = np.zeros(len(parents) * 5 // 4 + 4 * BYTES, bool)
     taken[:BYTES] = True  # no child lives here, so base 0 leads nowhere
     base, draw = np.zeros(len(parents), np.int64), np.random.default_rng(0)
     for least in (128, 64, 32, 16, 8, 4, 2):

@@ -158,7 +158,7 @@ def _counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-BLOCK_SCHEMA = ("part int, first_doc long, n_ids long, doc_ids binary, lengths binary, words binary, states binary, "
+BLOCK_SCHEMA = ("part int, number long, first_doc long, n_ids long, doc_ids binary, lengths binary, words binary, states binary, "
                 "checkpoints binary, checksum long")
 
 
@@ -179,29 +179,29 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = FrequencyTable.from_frequencies(shared.value)
-        part, held, size = None, [], 0
+        part, held, size, number = None, [], 0, TaskContext.get().partitionId() << 32  # no two blocks share a number
         for batch in batches:
             for row_part, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 if held and (row_part != part or size >= BLOCK_IDS or doc_id < held[-1][0]):
-                    yield _block(part, held, table)
-                    held, size = [], 0
+                    yield _block(part, number, held, table)
+                    held, size, number = [], 0, number + 1
                 part = row_part
                 held.append((doc_id, ids))
                 size += len(ids) // 4
         if held:
-            yield _block(part, held, table)
+            yield _block(part, number, held, table)
 
     tokens.mapInArrow(run, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
-def _block(part: int, held: list[tuple[int, bytes]], table: FrequencyTable) -> pa.RecordBatch:
+def _block(part: int, number: int, held: list[tuple[int, bytes]], table: FrequencyTable) -> pa.RecordBatch:
     packed = b"".join(ids for _, ids in held)
     ids = np.frombuffer(packed, np.uint32)
     words, states, checkpoints = encode_ids(ids, table)
-    values = [part, held[0][0], len(ids), np.array([d for d, _ in held], np.int64).tobytes(),
+    values = [part, number, held[0][0], len(ids), np.array([d for d, _ in held], np.int64).tobytes(),
               np.array([len(i) // 4 for _, i in held], np.int64).tobytes(), words.tobytes(), states.tobytes(),
               checkpoints.tobytes(), zlib.crc32(packed)]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.int64()]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
                                       [c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
@@ -230,22 +230,21 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                 each = [packed[4 * (end - size):4 * end] for end, size in zip(ends.tolist(), lengths.tolist())]
                 fill = lambda value, kind: pa.repeat(pa.scalar(value, kind), len(each))
                 yield pa.RecordBatch.from_arrays(
-                    [fill(block["part"], pa.int32()), fill(block["first_doc"], pa.int64()), fill(block["checksum"], pa.int64()),
+                    [fill(block["number"], pa.int64()),
                      pa.array(array("doc_ids", np.int64)), pa.array(ends - lengths), pa.array(lengths),
                      pa.array([zlib.crc32(i) for i in each], pa.int64()),
                      pa.array(each if with_ids else [None] * len(each), pa.binary())],
-                    ["part", "first_doc", "checksum", "doc_id", "inside", "n_tokens", "ids_crc32", "ids"])
+                    ["number", "doc_id", "inside", "n_tokens", "ids_crc32", "ids"])
 
-    decoded = blocks.mapInArrow(run, "part int, first_doc long, checksum long, doc_id long, inside long, n_tokens long, "
-                                     "ids_crc32 long, ids binary")
-    sizes = blocks.select("part", "first_doc", "checksum", "n_ids")
+    decoded = blocks.mapInArrow(run, "number long, doc_id long, inside long, n_tokens long, ids_crc32 long, ids binary")
+    sizes = blocks.select("part", "number", "first_doc", "n_ids")
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
     # One row for each written partition, so the running total fits one task.
     parts = parts.select("part", F.coalesce(F.sum("part_ids").over(earlier(Window.orderBy("part"))), F.lit(0)).alias("part_start"))
-    order = Window.partitionBy("part").orderBy("first_doc", "checksum")
+    order = Window.partitionBy("part").orderBy("first_doc", "number")
     starts = sizes.join(parts, "part").select(
-        "part", "first_doc", "checksum",
+        "number",
         (F.col("part_start") + F.coalesce(F.sum("n_ids").over(earlier(order)), F.lit(0))).alias("block_start"))
     columns = ["doc_id", (F.col("block_start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"]
-    return decoded.join(starts, ["part", "first_doc", "checksum"]).select(*columns, *["ids"] * with_ids)
+    return decoded.join(starts, "number").select(*columns, *["ids"] * with_ids)

@@ -43,8 +43,19 @@ class ToxicityModel:
         """-ln of the number of such segments expected in harmless text that long."""
         return self.rate * best - np.log(self.scale * np.maximum(length, 1))
 
-    def probability(self, best: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.significance(best, length) + self.intercept, -50, 50)))
+    def evidence(self, scores: np.ndarray, counts: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Per text: the total significance of its significant segments or, without any, that of the best one.
+
+        ``scores`` are the segments of all texts in a row, ``counts`` how many each has.
+        """
+        text = np.repeat(np.arange(len(counts)), counts)
+        each, best = self.significance(scores, length[text]), self.significance(np.zeros(len(counts)), length)
+        np.maximum.at(best, text, each)
+        total = np.bincount(text, np.maximum(each, 0), len(counts))
+        return np.where(total > 0, total, best)
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -50, 50)))
 
 
 def scored_bytes(data: np.ndarray, offsets: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -57,8 +68,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) in one linear scan.
 
     These are the disjoint segments of positive total that no extension or
-    part of theirs beats. Runs of equal sign are joined first, so the scan
-    takes one step for each positive run.
+    part of theirs beats. Runs of equal sign are joined first. Each segment
+    remembers the last one before it that starts at a lower total, so the
+    search back skips what an earlier search has passed.
     """
     if not len(scores) or scores.max() <= 0:
         return []
@@ -66,7 +78,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     turns = np.flatnonzero(np.diff(positive)) + 1
     bounds = np.concatenate([[0], turns, [len(scores)]])
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[list] = []  # start, end, total before start, total at end
+    found: list[tuple] = []  # start, end, total before start, total at end, place of the last one starting lower
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if not positive[start]:
             continue
@@ -74,13 +86,13 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
         while True:
             at = len(found) - 1
             while at >= 0 and found[at][2] >= low:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][3] >= high:
-                found.append([start, end, low, high])
+                found.append((start, end, low, high, at))
                 break
             start, low = found[at][0], found[at][2]
             del found[at:]
-    return [(a, b, high - low) for a, b, low, high in found]
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def toxic_log_odds(labelled: DataFrame) -> np.ndarray:
@@ -109,19 +121,16 @@ def toxic_log_odds(labelled: DataFrame) -> np.ndarray:
     return smoothed[1] - smoothed[0]
 
 
-def _best_segments(docs: DataFrame, log_odds: np.ndarray, *more: str) -> DataFrame:
-    """doc_id, best segment score, text length, and columns ``more``."""
+def _segments(docs: DataFrame, log_odds: np.ndarray, result, schema: str) -> DataFrame:
+    """``result(rows, scores, counts, lengths)`` for every slice of documents: the scores of all their
+    maximal segments in a row, how many each document has, and the documents' lengths."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             scores = scored_bytes(data, offsets, log_odds)
-            best = [max((s for _, _, s in maximal_segments(scores[a:b])), default=0.0)
-                    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(best, pa.float64()), pa.array(np.diff(offsets)), *rows.columns[2:]],
-                ["doc_id", "best", "length", *more])
+            found = [[s for _, _, s in maximal_segments(scores[a:b])] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            yield result(rows, np.array([s for each in found for s in each]), np.array([len(f) for f in found]), np.diff(offsets))
 
-    kinds = "".join(f", {c} int" for c in more)
-    return docs.select("doc_id", "text", *more).mapInArrow(run, f"doc_id long, best double, length long{kinds}")
+    return docs.mapInArrow(run, schema)
 
 
 def train_toxicity_model(labelled: DataFrame, per_label: int = CALIBRATION_PER_LABEL) -> ToxicityModel:
@@ -134,8 +143,16 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = CALIBRATION_PER_L
     usable = labelled.filter("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     model = ToxicityModel(toxic_log_odds(usable.filter(~apart)))
-    sample = _best_segments(bounded_sample(usable.filter(apart), "toxic", per_label), model.log_odds, "toxic").toArrow()
-    best, length, toxic = (sample[c].to_numpy().astype(float) for c in ("best", "length", "toxic"))
+    def lists(rows: pa.RecordBatch, scores: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        bounds = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([rows.column(2), pa.array(lengths), pa.ListArray.from_arrays(pa.array(bounds), pa.array(scores))],
+                                          ["toxic", "length", "scores"])
+
+    sample = _segments(bounded_sample(usable.filter(apart), "toxic", per_label).select("doc_id", "text", "toxic"), model.log_odds, lists,
+                       "toxic int, length long, scores array<double>").toArrow()
+    length, toxic = (sample[c].to_numpy().astype(float) for c in ("length", "toxic"))
+    segments = [s.values.to_numpy() for s in sample["scores"]]
+    best = np.array([s.max(initial=0.0) for s in segments])
     harmless = (toxic == 0) & (best > 0)
     if harmless.sum() > 1:
         # Gumbel law by moments on scores freed of the growth with ln(length).
@@ -144,7 +161,8 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = CALIBRATION_PER_L
             model.rate = float(0.5 * model.rate + 0.5 * min(np.pi / (np.sqrt(6) * max(freed.std(), 1e-3)), 10.0))
         model.scale = float(np.exp(model.rate * freed.mean() - np.euler_gamma))
     if len(set(toxic)) == 2:
-        model.slope, model.intercept = _logistic(model.significance(best, length), toxic)
+        counts = np.array([len(s) for s in segments])
+        model.slope, model.intercept = _logistic(model.evidence(np.concatenate(segments), counts, length), toxic)
     return model
 
 
@@ -163,12 +181,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every text; null and empty texts hold no
     passage and get the score of a text without one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chance = model.probability(batch.column(1).to_numpy(), batch.column(2).to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance)], ["doc_id", "score"])
+    def chances(rows: pa.RecordBatch, *segments: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.probability(model.evidence(*segments)))], ["doc_id", "score"])
 
-    return _best_segments(docs, model.log_odds).mapInArrow(run, "doc_id long, score double")
+    return _segments(docs.select("doc_id", "text"), model.log_odds, chances, "doc_id long, score double")
 
 
 def toxic_passages(docs: DataFrame, model: ToxicityModel, expected: float = SIGNIFICANT) -> DataFrame:
