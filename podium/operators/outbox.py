@@ -6,19 +6,41 @@ write keeps one row per id and appends only ids that the outbox does not
 hold yet. The outbox is partitioned by kind and run key; a rerun can only
 repeat ids of its own run key, so the existing-id check reads just that
 partition. Delivery from the outbox is a separate, at-least-once step.
+
+Messages of erased users leave the outbox by a new complete version next to it,
+which all readers and writers use from then on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, functions as F, types as T
 
-from podium.sources.snapshots import append, path_exists, read_or_empty
+from podium.sources.snapshots import append, complete_versions, path_exists, read_or_empty, version_path, write_version
 
 OUTBOX_COLUMNS = ["message_id", "kind", "run_key", "user_id", "email", "subject", "body"]
 # Declared, so that an empty outbox can be read and run keys such as 07 or a date stay text.
 OUTBOX_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "user_id" else T.StringType()) for c in OUTBOX_COLUMNS])
 
 
+def outbox_location(spark, outbox_path: str) -> str:
+    """Where the outbox of this name now is: its latest version, if it has any."""
+    versions = complete_versions(spark, f"{outbox_path}_versions")
+    return version_path(f"{outbox_path}_versions", versions[-1]) if versions else outbox_path
+
+
+def erase_messages(users: DataFrame, outbox_path: str) -> None:
+    """Take all messages to ``users`` (user_id) out of the outbox.
+
+    The older version stays on disk until its owner deletes it.
+    """
+    spark = users.sparkSession
+    location = outbox_location(spark, outbox_path)
+    if path_exists(spark, location):
+        stored = spark.read.option("mergeSchema", "true").parquet(location)
+        kept = stored.withColumns({c: F.col(c).cast("string") for c in ("kind", "run_key")}).join(users, "user_id", "left_anti")
+        write_version(kept.select(stored.columns), f"{outbox_path}_versions", partition_by=["kind", "run_key"])
+
+
 def message_id(kind: Column, run_key: Column, user_id: Column, email: Column,
                subject: Column, body: Column) -> Column:
     """Deterministic message id. JSON keeps fields apart, so no two different
@@ -68,7 +90,7 @@ def write_outbox(messages: DataFrame, outbox_path: str) -> int:
     """
     observed = Observation("outbox_append")
     new = new_messages(messages, outbox_path).observe(observed, F.count(F.lit(1)).alias("n"))
-    append(new, outbox_path, partition_by=["kind", "run_key"])
+    append(new, outbox_location(messages.sparkSession, outbox_path), partition_by=["kind", "run_key"])
     return int(observed.get.get("n", 0))
 
 
@@ -79,7 +101,7 @@ def read_outbox(spark, outbox_path: str, kind: str | None = None, run_key: str |
     Pass the messages' own ``schema`` to read the columns they carry beyond
     the common ones.
     """
-    df = spark.read.schema(schema).parquet(outbox_path)
+    df = spark.read.schema(schema).parquet(outbox_location(spark, outbox_path))
     if kind is not None:
         df = df.where(F.col("kind") == kind)
     if run_key is not None:

@@ -182,35 +182,37 @@ def session_overlap_conflicts(participant_session: DataFrame, sessions: DataFram
                               bucket_minutes: int = 60) -> DataFrame:
     """Users registered for two sessions whose schedules overlap.
 
-    A range self-join on time buckets: every session interval is listed
-    once per ``bucket_minutes`` bucket it touches, and only sessions of the
-    same user sharing a bucket are compared, so a user's sessions are never
-    paired all against all. A pair is reported from the bucket where its
-    common interval starts, so it appears once.
+    A range self-join on time buckets of several widths, each twice the one
+    before. A session is filed under the narrowest width that is no shorter
+    than itself, in the two buckets at most that it touches. It looks for
+    others of the same user there and under every greater width in use, so a
+    session of centuries costs as few rows as one of an hour, and a user's
+    sessions are never paired all against all. A pair is reported from the
+    bucket where its common interval starts, so it appears once.
     """
     times = sessions.select(F.col("id").alias("session_id"),
                             parse_schedule_time("start_time").alias("s"),
                             parse_schedule_time("end_time").alias("e")).where(
         F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s")))
-    width = bucket_minutes * 60 * 1_000_000
-
-    def bucket(ts):
-        return F.floor(ntz_micros(ts) / F.lit(width)).cast("bigint")
-
-    buckets = times.select("session_id", "s", "e", F.explode(F.sequence(
-        bucket(F.col("s")), bucket(F.col("e") - F.expr("INTERVAL 1 MICROSECOND")))).alias("b"))
-    per_user = participant_session.select("user_id", "session_id").distinct().join(buckets, "session_id")
-    a, b = per_user.alias("a"), per_user.alias("b")
-    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.b") == F.col("b.b"))
-                   & (F.col("a.session_id") < F.col("b.session_id")))
-    start = F.greatest(F.col("a.s"), F.col("b.s"))
-    end = F.least(F.col("a.e"), F.col("b.e"))
-    return (pairs.where((F.col("a.s") < F.col("b.e")) & (F.col("b.s") < F.col("a.e"))
-                        & (bucket(start) == F.col("a.b")))
-            .select(F.col("a.user_id").alias("user_id"), F.col("a.session_id").alias("session_a"),
-                    F.col("b.session_id").alias("session_b"),
-                    F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000)).cast("bigint")
-                    .alias("overlap_minutes")))
+    width = F.lit(bucket_minutes * 60 * 1_000_000)
+    times = times.select("session_id", ntz_micros("s").alias("s"), ntz_micros("e").alias("e")).withColumn(
+        "level", F.greatest(F.ceil(F.log2((F.col("e") - F.col("s")) / width)), F.lit(0)).cast("int"))
+    levels = F.array(*[F.lit(r[0]) for r in times.select("level").distinct().collect()]).cast("array<int>")  # 40 at most
+
+    def bucket(micros, level):
+        return F.floor(micros / (width * F.pow(F.lit(2), level))).cast("bigint")
+
+    filed = times.select("*", F.explode(F.filter(levels, lambda wide: wide >= F.col("level"))).alias("wide"))
+    filed = filed.select("*", F.explode(F.sequence(bucket(F.col("s"), F.col("wide")), bucket(F.col("e") - 1, F.col("wide")))).alias("b"))
+    per_user = participant_session.select("user_id", "session_id").distinct().join(filed, "session_id")
+    a, b = per_user.alias("a"), per_user.where("level = wide").alias("b")
+    start, end = F.greatest("a.s", "b.s"), F.least("a.e", "b.e")
+    first = (F.col("a.level") < F.col("b.level")) | (F.col("a.session_id") < F.col("b.session_id"))
+    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.wide") == F.col("b.wide"))
+                   & (F.col("a.b") == F.col("b.b")) & first & (start < end) & (bucket(start, F.col("a.wide")) == F.col("a.b")))
+    return pairs.select(F.col("a.user_id").alias("user_id"), F.least("a.session_id", "b.session_id").alias("session_a"),
+                        F.greatest("a.session_id", "b.session_id").alias("session_b"),
+                        F.floor((end - start) / F.lit(60_000_000)).cast("bigint").alias("overlap_minutes"))
 
 
 def rating_distribution(votes: DataFrame, key: str) -> DataFrame:

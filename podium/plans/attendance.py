@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from podium.functions.parsing import strict_integer
 from podium.operators import attendance as A
 from podium.operators import registrations as G
-from podium.operators.outbox import read_outbox, write_outbox
+from podium.operators.outbox import erase_messages, write_outbox
 from podium.plans.registrations import IMPORT_REGISTRATIONS_SQL
 from podium.session import fresh_work_dir
 from podium.sources.snapshots import write_version
@@ -68,7 +68,8 @@ def erase_users(spark: SparkSession, base_dir: str, ids: Iterable[int] | None =
     """Erase users' personal data; without ``ids``, that of all guests.
 
     Each table is written without their rows as a new complete version below
-    ``target_root``, and so is the ``outbox`` if one is named. Returns how many
+    ``target_root``, where jobs given that folder read it. Their messages leave
+    the outbox (by default the one in ``target_root``). Returns how many
     rows each table had and lost. Older versions and the given tables stay on
     disk until their owner deletes them.
     """
@@ -92,9 +93,7 @@ def erase_users(spark: SparkSession, base_dir: str, ids: Iterable[int] | None =
                       .select(F.lit(name).alias("table_name"), "n_rows", "n_removed"))
         counts[-1] = spark.createDataFrame(counts[-1].collect(), counts[-1].schema)  # one row
         write_version(marked.where("_erased is null").select(rows.columns), f"{target_root}/{name}")
-    if outbox:
-        messages = read_outbox(spark, outbox)
-        write_version(messages.join(chosen, F.col("user_id") == F.col("_erased"), "left_anti"), f"{target_root}/outbox")
+    erase_messages(chosen.select(F.col("_erased").alias("user_id")), outbox or f"{target_root}/outbox")
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)

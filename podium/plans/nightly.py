@@ -1,15 +1,21 @@
-"""The nightly run: import registrations, refresh all ratings, send both digests."""
+"""Runs of several jobs, each on the tables that the one before left.
+
+The nightly run imports registrations, refreshes all ratings and sends both digests;
+the day's run erases users, imports registrations and notifies those who remain.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from podium.operators import digests as D
 from podium.operators import ratings as R
 from podium.operators import registrations as G
 from podium.operators import reports as P
-from podium.plans import digests
-from podium.plans.jobs import finished_steps, record_step
+from podium.plans import attendance, digests, notifications
+from podium.plans.jobs import append_once, finished_steps, record_step
 from podium.plans.ratings import REFRESH_SESSION_RATINGS_SQL, REFRESH_SPEAKER_RATINGS_SQL
 from podium.plans.registrations import IMPORT_REGISTRATIONS_SQL
 from podium.schemas import TABLES
@@ -89,3 +95,43 @@ d AS (SELECT 'session_digest' AS kind, coalesce(list(id ORDER BY rate DESC NULLS
              first(rate ORDER BY rate DESC NULLS LAST, id) FROM k)
 SELECT kind, id AS user_id, email, item_ids, best_rate FROM users, d WHERE id IN (SELECT user_id FROM user_info)
 """
+
+
+def erase_import_and_notify(spark: SparkSession, base_dir: str, ids: Iterable[int] | None = None, as_of: str = notifications.DEFAULT_AS_OF,
+                            event_id: int = 1, run_key: str = digests.DEFAULT_RUN_KEY, target_root: str | None = None) -> DataFrame:
+    """Erase users, import registrations, then send reminders and an announcement.
+
+    The changed tables and the outbox are below ``target_root``. Returns one row per kind, user
+    and event with a message. A rerun with the same key adds neither registrations nor messages.
+    """
+    root = target_root or fresh_work_dir(spark, "day")
+    outbox = f"{root}/outbox"
+    attendance.erase_users(spark, base_dir, ids, root, outbox)
+    t = Tables(spark, base_dir, root)
+    classified = G.classify_registration_lines(t.registration_lines, t.users).persist()
+    try:
+        targets = G.fan_out(G.accepted_registrations(classified))
+        for name in ("participant", "participant_event", "participant_session"):
+            append_once(targets[name], root, name, run_key)
+        write_version(G.rejected_lines(classified), f"{root}/rejects")
+    finally:
+        classified.unpersist()
+    reminders = notifications.event_reminders(spark, base_dir, as_of, run_key, outbox, root)
+    announced = notifications.event_announcements(spark, base_dir, event_id, run_key, outbox, root)
+    reminded = reminders.groupBy("user_id", "event_id", "email").agg(F.count_distinct("session_id").alias("n_sessions"))
+    announced = announced.select("user_id", "event_id", "email").distinct().withColumn("n_sessions", F.lit(None).cast("long"))
+    return reminded.withColumn("kind", F.lit("reminder")).unionByName(announced.withColumn("kind", F.lit("announcement"))).select(
+        "kind", "user_id", "event_id", "email", "n_sessions")
+
+
+ERASE_IMPORT_AND_NOTIFY_SQL = f"""
+WITH u AS (SELECT * FROM users WHERE lower(dtype) IS DISTINCT FROM 'guest'),
+imported AS (SELECT i.* FROM ({IMPORT_REGISTRATIONS_SQL}) i JOIN u ON u.id = i.user_id),
+regs AS (SELECT user_id, session_id FROM participant_session UNION ALL SELECT user_id, session_id FROM imported),
+members AS (SELECT id FROM participant UNION SELECT user_id FROM imported)
+SELECT 'reminder' AS kind, u.id AS user_id, e.id AS event_id, u.email, count(DISTINCT s.id) AS n_sessions
+FROM regs r JOIN u ON u.id = r.user_id JOIN sessions s ON s.id = r.session_id JOIN conf_events e ON e.id = s.event_id
+WHERE e.start_day <= DATE '2025-06-10' GROUP BY ALL
+UNION ALL
+SELECT 'announcement', u.id, e.id, u.email, NULL FROM u JOIN members m ON m.id = u.id, conf_events e WHERE e.id = 1
+"""

@@ -17,6 +17,8 @@ from podium.sources.tables import Tables
 
 DEFAULT_AS_OF = N.DEFAULT_AS_OF
 
+# Jobs that take a ``target_root`` read the tables that other jobs have changed below that folder.
+
 
 def events_due(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return N.events_due(Tables(spark, base_dir).conf_events, as_of)
@@ -42,23 +44,24 @@ def attendee_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_reminders(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                    run_key: str = DEFAULT_RUN_KEY, outbox: str | None = None) -> DataFrame:
+                    run_key: str = DEFAULT_RUN_KEY, outbox: str | None = None, target_root: str | None = None) -> DataFrame:
     """Reminder rows for due events; their messages go to the outbox, once each."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, target_root)
     reminders = N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users, as_of)
     write_outbox(N.reminder_messages(reminders, run_key), outbox or fresh_work_dir(spark, "outbox"))
     return reminders
 
 
-def event_reminders_next_day_only(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    t = Tables(spark, base_dir)
+def event_reminders_next_day_only(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                                  target_root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, target_root)
     reminders = N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users, as_of,
                                   not_before_today=True)
     return reminders.select("user_id", "email", "greeting_name", "event_id", "start_day", "session_id")
 
 
-def participant_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+def participant_contacts(spark: SparkSession, base_dir: str, target_root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, target_root)
     return N.participant_contacts(t.users, t.participant)
 
 
@@ -68,8 +71,8 @@ SELECT p.id AS user_id, u.first_name, u.last_name, u.email FROM participant p JO
 
 
 def event_announcements(spark: SparkSession, base_dir: str, event_id: int = 1, run_key: str = DEFAULT_RUN_KEY,
-                        outbox: str | None = None) -> DataFrame:
-    t = Tables(spark, base_dir)
+                        outbox: str | None = None, target_root: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir, target_root)
     rows = N.event_announcements(t.conf_events, t.users, t.participant, event_id)
     write_outbox(N.announcement_messages(rows, run_key), outbox or fresh_work_dir(spark, "outbox"))
     return rows
@@ -96,14 +99,14 @@ MESSAGE_KINDS = ["reminder", "announcement", "session_digest", "speaker_digest"]
 
 
 def daily_outbox_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, event_id: int = 1,
-                     run_key: str = DEFAULT_RUN_KEY, outbox: str | None = None) -> DataFrame:
+                     run_key: str = DEFAULT_RUN_KEY, outbox: str | None = None, target_root: str | None = None) -> DataFrame:
     """Reminders, one announcement and both digests into one outbox; count per kind.
 
     The counts come from the outbox partitions of this run key, so a rerun
     reports the same numbers and adds nothing. They are also appended to a
     run log next to the outbox.
     """
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, target_root)
     outbox = outbox or fresh_work_dir(spark, "outbox")
     reminders = N.reminder_messages(
         N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users, as_of), run_key)
@@ -132,9 +135,9 @@ EXPORT_FIELDS = ["user_id", "email", "event_id", "event_title", "start_day", "se
 
 
 def export_reminders_text(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                          folder: str | None = None) -> DataFrame:
+                          folder: str | None = None, target_root: str | None = None) -> DataFrame:
     """Reminder rows as comma-separated text lines, written to a new folder."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, target_root)
     r = N.event_reminders(t.participant_session, t.sessions, t.conf_events, t.users, as_of)
     formatted = r.select(
         "user_id", "email", "event_id", "event_title", F.date_format("start_day", "yyyy-MM-dd").alias("start_day"),

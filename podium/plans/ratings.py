@@ -184,15 +184,15 @@ SELECT event_id, rk::INT AS rank, session_id, mean_rating, n_ratings FROM c WHER
 """
 
 
-def merge_session_rating_totals(spark: SparkSession, base_dir: str, n_runs: int = 4) -> DataFrame:
+def merge_session_rating_totals(spark: SparkSession, base_dir: str, n_runs: int = 4, root: str | None = None) -> DataFrame:
     """Merge the votes into a persistent totals table run by run.
 
     The votes are taken as ``n_runs`` arrivals (split by a hash of the row)
     and merged one after another; each merged run is recorded with its
-    totals version, so a rerun after a stop merges only missing runs.
+    totals version, so a rerun with the same ``root`` merges only missing runs.
     """
     votes = Tables(spark, base_dir).participant_session
-    root = fresh_work_dir(spark, "session_rating_totals")
+    root = root or fresh_work_dir(spark, "session_rating_totals")
     return merge_vote_runs(spark, split_into_runs(votes, n_runs), root)
 
 

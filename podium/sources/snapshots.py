@@ -44,7 +44,7 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next complete version under ``root``; return its path.
 
     The write fails rather than merges if another writer took the same
@@ -53,7 +53,7 @@ def write_version(df: DataFrame, root: str) -> str:
     spark = df.sparkSession
     versions = complete_versions(spark, root)
     path = version_path(root, (versions[-1] + 1) if versions else 1)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
     return path
 
 
