@@ -13,14 +13,14 @@ from __future__ import annotations
 import argparse
 import json
 
-from podium.plans import (activity, approx, attendance, digests, nightly, notifications, ratings, recommend, registrations,
+from podium.plans import (accounts, activity, approx, attendance, digests, nightly, notifications, ratings, recommend, registrations,
                           reports, streams)
 from podium.session import build_session
 
 JOBS = {
     name: getattr(module, name)
     for module in (ratings, digests, registrations, notifications, reports, activity, approx, recommend, streams, attendance,
-                   nightly)
+                   nightly, accounts)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__

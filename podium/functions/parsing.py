@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-_BYTE_ORDER_MARK = "\ufeff"  # U+FEFF, the byte-order mark some exports start with
+BYTE_ORDER_MARK = "\ufeff"  # U+FEFF, the byte-order mark some exports start with
 
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and all trailing commas."""
-    without_bom = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    without_bom = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
     return F.regexp_replace(without_bom, r",+\z", "")
 
 
@@ -37,6 +37,11 @@ def strict_integer(text: Column, spark_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER_PATTERN), text.try_cast(spark_type))
 
 
+def line_owner(line: str = "line") -> Column:
+    """The user id that a registration line starts with; null if it starts with none."""
+    return strict_integer(F.regexp_replace(F.substring_index(line, ",", 1), f"^{BYTE_ORDER_MARK}", ""), "bigint")
+
+
 def typed_field(text: Column, data_type) -> Column:
     """Convert one text field to ``data_type``: integers strictly, text as is,
     anything else with ``try_cast``. Null marks a field that does not fit."""

@@ -6,10 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from podium.functions.parsing import strict_integer
+from podium.functions.parsing import line_owner
 from podium.operators import attendance as A
 from podium.operators import registrations as G
 from podium.operators.outbox import erase_messages, write_outbox
+from podium.operators.session_times import session_times, with_repaired_times
 from podium.plans.registrations import IMPORT_REGISTRATIONS_SQL
 from podium.session import fresh_work_dir
 from podium.sources.snapshots import write_version
@@ -58,6 +59,23 @@ SELECT session_id, (row_number() OVER (PARTITION BY session_id ORDER BY similari
 QUALIFY rank <= 5
 """
 
+def repair_session_times(spark: SparkSession, base_dir: str, withheld: str = "id % 10 in (7, -7)",
+                         target_root: str | None = None) -> DataFrame:
+    """When sessions start and end, told from live activity where the text is unusable.
+
+    The times of ``withheld`` sessions (a SQL condition) are estimated whatever their text, to measure the
+    error. The sessions table with its unusable times replaced is written below ``target_root``.
+    """
+    t = Tables(spark, base_dir, target_root)
+    path = f"{fresh_work_dir(spark, 'session-times')}/times"
+    sessions = t.sessions
+    times = session_times(sessions, t.session_activity, F.expr(withheld))
+    times.write.parquet(path)
+    times = spark.read.schema(times.schema).parquet(path)
+    write_version(with_repaired_times(sessions, times), f"{target_root or fresh_work_dir(spark, 'repaired')}/sessions")
+    return times
+
+
 # Where each table names a user.
 USER_COLUMNS = {"users": "id", "user_info": "user_id", "participant": "id", "participant_session": "user_id",
                 "participant_event": "user_id"}
@@ -82,9 +100,7 @@ def erase_users(spark: SparkSession, base_dir: str, ids: Iterable[int] | None =
     path = f"{fresh_work_dir(spark, 'erased-ids')}/ids"  # fixed before the users table changes
     chosen.where("_erased is not null").distinct().write.parquet(path)
     chosen = spark.read.schema("_erased long").parquet(path)
-    first_field = F.regexp_replace(F.substring_index("line", ",", 1), "^\ufeff", "")
-    owners = {name: F.col(column) for name, column in USER_COLUMNS.items()} | {
-        "registration_lines": strict_integer(first_field, "bigint")}
+    owners = {name: F.col(column) for name, column in USER_COLUMNS.items()} | {"registration_lines": line_owner()}
     counts = []
     for name, owner in owners.items():
         rows = getattr(t, name)
