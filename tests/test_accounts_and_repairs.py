@@ -38,17 +38,17 @@ def test_accounts_of_one_address_become_one(spark, scratch):
 def test_user_records(spark, scratch):
     write_tables(spark, scratch, users=[(1, "x", None, "A", None), (2, None, "Bo", "B", "b@x.org"), (3, None, None, None, None)],
                  user_info=[(1,), (1,)], participant_session=[(1, 8, 4), (1, 8, None), (1, 7, 5), (1, 7, 5)], sessions=[(7, "S", 1, None, None, None)],
-                 participant_event=[(6, 1), (5, 1)], registration_lines=[(4, "f", "1,b"), (3, "f", "﻿+1,a"), (1, "f", " 1,c"), (2, "f", "2")])
+                 participant_event=[(6, 1), (5, 1)], registration_lines=[(4, "f", "1,b"), (3, "f", "\ufeff+1,a"), (1, "f", " 1,c"), (2, "f", "2")])
     found = {r.user_id: r for r in accounts.export_user_data(spark, scratch, [1, 2, 77], f"{scratch}/out").collect()}
     assert tuple(found[1]) == (1, "x", None, "A", None, True, False, [(7, "S", 5), (7, "S", 5), (8, None, None), (8, None, 4)], [5, 6],
-                               ["﻿+1,a", "1,b"])
+                               ["\ufeff+1,a", "1,b"])
     assert tuple(found[2])[5:] == (False, False, [], [], ["2"]) and set(found) == {1, 2}
     written = [json.loads(r.value) for r in spark.read.text(f"{scratch}/out").collect()]
     assert {r["user_id"]: r["first_name"] for r in written} == {1: None, 2: "Bo"}
 
 
 def test_quoted_fields(spark):
-    cases = {'a,"b,c", d ,,e,, \r': ["a", "b,c", "d", "", "e"], '"a ""b"" ",""': ['a "b"', ""], '﻿"1",2': ["1", "2"], "": [""],
+    cases = {'a,"b,c", d ,,e,, \r': ["a", "b,c", "d", "", "e"], '"a ""b"" ",""': ['a "b"', ""], '\ufeff"1",2': ["1", "2"], "": [""],
              'a,"b': None, '"a"b,c': None, 'a"b,c"': ['a"b', 'c"'], ' "a,b"': ['"a', 'b"'], ",x": ["", "x"], '"' + "a" * 100_000: None,
              '"' + '""' * 50_000 + '",z': ['"' * 50_000, "z"]}
     rows = spark.createDataFrame([(line,) for line in cases], "line string").select("line", quoted_fields("line").alias("f"))
