@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.functions.times import ntz_micros, parse_schedule_time
 from podium.operators.outbox import with_message_ids
+from podium.operators.ranking import top_n_per_group
 
 PLACE_BLOCK = 1_000_000  # line ids that one task numbers at a time
 
@@ -76,20 +77,26 @@ def agenda_messages(agendas: DataFrame, sessions: DataFrame, users: DataFrame, r
     return with_message_ids(bodies.join(people, "user_id").select("user_id", "email", "subject", "body"), "agenda", run_key)
 
 
-def related_sessions(participant_session: DataFrame, k: int = 5) -> DataFrame:
+def related_sessions(participant_session: DataFrame, k: int = 5, block_sessions: int = 256) -> DataFrame:
     """For each session, the ``k`` others with the most similar audience (Jaccard).
 
     Only sessions that share a user are ever compared; pairs are counted
-    inside each task before they are shuffled.
+    inside each task before they are shuffled. The sessions of a busy user are
+    dealt to blocks of about ``block_sessions``, and each pair of blocks is
+    joined by itself, so that one user's pairs spread over many tasks.
     """
     chosen = participant_session.select("user_id", "session_id").where("session_id is not null").distinct()
     sizes = chosen.groupBy("session_id").agg(F.count("user_id").alias("n"))
-    pairs = (chosen.join(chosen.select("user_id", F.col("session_id").alias("other")), "user_id")
+    blocks = chosen.groupBy("user_id").agg(F.ceil(F.count("*") / block_sessions).cast("int").alias("blocks"))
+    dealt = chosen.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64("session_id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = (dealt.select("user_id", "session_id", "block", every.alias("other_block"))
+             .join(dealt.select("user_id", F.col("session_id").alias("other"), F.col("block").alias("other_block"), every.alias("block")),
+                   ["user_id", "block", "other_block"])
              .where("session_id < other").groupBy("session_id", "other").agg(F.count("*").alias("n_common")))
     alike = (pairs.join(sizes, "session_id").join(sizes.select(F.col("session_id").alias("other"), F.col("n").alias("n_other")), "other")
              .withColumn("similarity", F.col("n_common") / (F.col("n") + F.col("n_other") - F.col("n_common"))))
     both = alike.select("session_id", F.col("other").alias("related_session_id"), "n_common", "similarity").unionByName(
         alike.select(F.col("other").alias("session_id"), F.col("session_id").alias("related_session_id"), "n_common", "similarity"))
-    order = Window.partitionBy("session_id").orderBy(F.desc("similarity"), "related_session_id")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("session_id", "rank", "related_session_id", "n_common", "similarity"))
+    return top_n_per_group(both, ["session_id"], [F.desc("similarity"), F.asc("related_session_id")], k).select(
+        "session_id", "rank", "related_session_id", "n_common", "similarity")

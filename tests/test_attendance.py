@@ -52,6 +52,17 @@ def test_related_sessions_by_shared_audience(spark):
     assert rows(A.related_sessions(votes, 1)) == [(10, 1, 11, 2, 1.0), (11, 1, 10, 2, 1.0), (12, 1, 10, 1, 0.5)]
 
 
+def test_related_sessions_of_busy_users(spark):
+    attends = {1: range(60), 2: range(0, 60, 2), 3: range(0, 60, 3), 4: [7, 8]}
+    votes = table(spark, "participant_session", [(user, s, 5) for user, sessions in attends.items() for s in sessions])
+    audience = {s: {u for u, sessions in attends.items() if s in sessions} for s in range(60)}
+    expected = []
+    for s, people in audience.items():
+        others = sorted((-len(people & audience[o]) / len(people | audience[o]), o) for o in audience if o != s)
+        expected += [(s, i + 1, o, len(people & audience[o]), -alike) for i, (alike, o) in enumerate(others[:3])]
+    assert rows(A.related_sessions(votes, 3, block_sessions=7)) == expected
+
+
 def test_erased_users_are_gone_and_stay_gone(spark, scratch):
     base = f"{scratch}/tables"
     given = {
