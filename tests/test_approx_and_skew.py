@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from podium.operators import approx as X
-from podium.operators.skew import salted_join
+from podium.operators.skew import hot_keys, salted_join
 from podium.sources.tables import read_table
 
 
@@ -47,6 +47,16 @@ def test_salted_join_equals_plain_join(spark):
     assert salted_left == plain_left
 
 
+def test_larger_hot_keys_have_more_sub_keys(spark):
+    left = spark.createDataFrame([(k,) for k in (1, 2, 3, None)], "k long")
+    right = spark.createDataFrame([(1, i) for i in range(600)] + [(2, i) for i in range(60)] + [(4, 1), (None, 1)], "k long, v long")
+    for how in ("inner", "left"):
+        plain = sorted(map(repr, left.join(right, "k", how).collect()))
+        assert sorted(map(repr, salted_join(left, right, "k", how, 0.05, 2, sub_key_rows=50).collect())) == plain
+    hot = {r.k: r.n_rows for r in hot_keys(right, "k", 0.05).collect()}
+    assert hot == {1: 600, 2: 60}
+
+
 def within_bounds(pairs):
     """Contract-style check on (approx, exact) pairs."""
     err = [abs(a - e) for a, e in pairs]
