@@ -53,6 +53,8 @@ def test_larger_hot_keys_have_more_sub_keys(spark):
     for how in ("inner", "left"):
         plain = sorted(map(repr, left.join(right, "k", how).collect()))
         assert sorted(map(repr, salted_join(left, right, "k", how, 0.05, 2, sub_key_rows=50).collect())) == plain
+    few = spark.createDataFrame([(1, None), (1, None), (1, 5), (2, 6)], "k long, v long")  # fewer rows than sub-keys
+    assert sorted(map(repr, salted_join(left, few, "k", "left").collect())) == sorted(map(repr, left.join(few, "k", "left").collect()))
     hot = {r.k: r.n_rows for r in hot_keys(right, "k", 0.05).collect()}
     assert hot == {1: 600, 2: 60}
 
