@@ -68,3 +68,16 @@ def test_trie_knows_its_keys_and_no_others():
         other = key[:-1] + bytes([key[-1] ^ 1 or 7])
         state = trie.state_after(other)
         assert (other in keys) == (state != phrase_trie.NONE and trie.key[state] != phrase_trie.NONE)
+
+
+def test_texts_are_read_as_often_for_many_phrases(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(f"w{i} v{i} u{i} " * 12, "en") for i in range(300)], "text string, lang string")
+    found = collocations.collocations(docs.mapInArrow(counted, docs.schema), 3, 10, 50, 2000, 100).count()
+    assert found == 900 and read.value == 3 * 300
