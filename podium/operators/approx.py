@@ -1,13 +1,15 @@
 """Approximate aggregates for the largest groups.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
-per-task sketches, so a session with a tenth of all rows costs no more than
-a small one. Medians of votes come from per-value counts (exact and cheap
+Distinct counts per key merge per-task HyperLogLog sketches, so a session with a
+tenth of all rows is no burden for one task. A sketch of few values holds just these, so
+millions of small sessions need little memory. Medians of votes come from per-value counts (exact and cheap
 for small-integer votes), with Spark's quantile sketch as the alternative. Heavy hitters are ranked by plain counts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.operators.activity import with_window
@@ -17,7 +19,9 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+    """Estimated number of distinct values per key, with relative error ``rsd``; exact for keys with few values."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, registers)).alias(out))
 
 
 def approx_median_rating_per_session(participant_session: DataFrame, method: str = "counts",

@@ -94,3 +94,8 @@ def test_median_methods_agree_with_the_rank_rule(spark):
         got = {r["session_id"]: (r["n"], r["median_rating"]) for r in
                X.approx_median_rating_per_session(votes, method=method).collect()}
         assert got[1][0] == 6 and got[1][1] in (2, 5) and got[2] == (3, 3) and got[4] == (1, 4) and 3 not in got
+
+
+def test_keys_with_few_values_are_counted_exactly(spark):
+    rows = spark.range(9000).selectExpr("id % 300 as k", "id as v")
+    assert {r.n for r in X.approx_distinct_per_key(rows, "k", "v", "n", rsd=0.05).collect()} == {30}
