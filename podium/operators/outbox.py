@@ -65,9 +65,12 @@ def new_messages(messages: DataFrame, outbox_path: str) -> DataFrame:
     The (kind, run key) pairs of a write are a handful of values; they are
     read once and become literal partition filters, so the existing-id
     check lists and reads only those outbox partitions.
+
+    Messages are far larger than the rows they are made from, so they are
+    dealt out by id before a task sorts any.
     """
     spark = messages.sparkSession
-    unique = messages.dropDuplicates(["message_id"])
+    unique = messages.repartition("message_id").dropDuplicates(["message_id"])
     if not path_exists(spark, outbox_path):
         return unique
     pairs = [(r["kind"], r["run_key"]) for r in messages.select("kind", "run_key").distinct().collect()]

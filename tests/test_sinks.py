@@ -68,3 +68,12 @@ def test_read_lines_keeps_order_and_carriage_returns(spark, scratch):
     rows = read_lines(spark, path).orderBy("line_id").collect()
     assert [r["line"] for r in rows] == ["id,name", "1,Ana\r", "2,Bo"]
     assert {r["file_name"] for r in rows} == {"a.csv"}
+
+
+def test_messages_are_dealt_out_before_they_are_sorted(spark, scratch):
+    from podium.operators.outbox import new_messages, with_message_ids
+    rows = spark.createDataFrame([(1, "a@x.org", "s", "b")] * 3, "user_id long, email string, subject string, body string")  # made up
+    new = new_messages(with_message_ids(rows, "reminder", "1"), f"{scratch}/outbox")
+    assert new.count() == 1
+    below = new._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(message_id")
+    assert len(below) == 2 and "Aggregate" not in below[1] and "Sort" not in below[1]
