@@ -10,7 +10,7 @@ back by session, so no task or driver ever holds the system.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.session import fresh_work_dir
 
@@ -19,6 +19,16 @@ PRECISION = 1e-10
 MOST_STEPS = 500
 
 
+def through_users(parts: DataFrame, penalty: float) -> DataFrame:
+    """Sum ``part`` by user, shrink it, and sum it back by session.
+
+    The rows stay with their user's sum, so they are shuffled to the users only once.
+    """
+    user = Window.partitionBy("user_id")
+    effect = F.sum("part").over(user) / (F.sum("n").over(user) + penalty)
+    return parts.select("session_id", (F.col("n") * effect).alias("back")).groupBy("session_id").agg(F.sum("back").alias("back"))
+
+
 def fair_session_ratings(votes: DataFrame, penalty: float = PENALTY, precision: float = PRECISION) -> DataFrame:
     """session_id, n_votes and fair_rate: the mean of all votes plus the session's effect."""
     spark, work = votes.sparkSession, fresh_work_dir(votes.sparkSession, "fair-ratings")
@@ -32,14 +42,8 @@ def fair_session_ratings(votes: DataFrame, penalty: float = PENALTY, precision:
     pairs = saved(rated.groupBy("session_id", "user_id").agg(
         F.count("*").alias("n"), (F.sum("rating") - F.count("*") * F.lit(mean)).alias("above")), "pairs")
 
-    def through_users(parts: DataFrame) -> DataFrame:
-        """Sum ``part`` by user, shrink it, and sum it back by session."""
-        users = parts.groupBy("user_id").agg((F.sum("part") / (F.sum("n") + penalty)).alias("effect"))
-        same_user = pairs["user_id"].eqNullSafe(users["user_id"])
-        return pairs.join(users, same_user).groupBy("session_id").agg(F.sum(F.col("n") * F.col("effect")).alias("back"))
-
     sessions = pairs.groupBy("session_id").agg(F.sum("n").alias("n_votes"), F.sum("above").alias("above"))
-    state = saved(sessions.join(through_users(pairs.withColumn("part", F.col("above"))), "session_id").select(
+    state = saved(sessions.join(through_users(pairs.withColumn("part", F.col("above")), penalty), "session_id").select(
         "session_id", "n_votes", F.lit(0.0).alias("effect"), (F.col("above") - F.col("back")).alias("rest"),
         ((F.col("above") - F.col("back")) / (F.col("n_votes") + penalty)).alias("way")), "start")
     weight = F.col("n_votes") + penalty
@@ -48,7 +52,7 @@ def fair_session_ratings(votes: DataFrame, penalty: float = PENALTY, precision:
         if error <= precision ** 2:
             return state.select("session_id", "n_votes", (F.col("effect") + mean).alias("fair_rate"))
         parts = pairs.join(state.select("session_id", "way"), "session_id").withColumn("part", F.col("n") * F.col("way"))
-        moved = saved(state.join(through_users(parts), "session_id").withColumn(
+        moved = saved(state.join(through_users(parts, penalty), "session_id").withColumn(
             "pull", weight * F.col("way") - F.col("back")).drop("back"), f"step-{step}")
         length = error / moved.agg(F.sum(F.col("way") * F.col("pull"))).first()[0]
         moved = moved.withColumn("effect", F.col("effect") + length * F.col("way")).withColumn(

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from podium.operators.fair_ratings import fair_session_ratings
+from podium.operators.fair_ratings import fair_session_ratings, through_users
 from tests.conftest import table
 
 
@@ -26,3 +26,10 @@ def test_effects_minimise_the_penalised_error(spark):
 
 def test_no_votes(spark):
     assert fair_session_ratings(table(spark, "participant_session", [(1, 2, None)])).count() == 0
+
+
+def test_votes_go_to_their_users_once(spark):
+    parts = spark.createDataFrame([(1, 7, 1, 2.0), (2, 7, 1, 4.0), (1, 8, 2, 6.0)], "session_id long, user_id long, n long, part double")
+    back = through_users(parts, 10.0)
+    assert {r.session_id: r.back for r in back.collect()} == pytest.approx({1: 6 / 12 + 2 * 6 / 12, 2: 6 / 12})
+    assert "Join" not in back._jdf.queryExecution().executedPlan().toString()
