@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, functions as F
 
 from podium.functions.parsing import line_owner
 from podium.functions.text import strip_whitespace
+from podium.operators.shares import rows_with_keys, shares
 
 
 def shared_accounts(users: DataFrame) -> DataFrame:
@@ -40,24 +43,25 @@ def user_records(users: DataFrame, user_info: DataFrame, participant: DataFrame,
                  participant_event: DataFrame, sessions: DataFrame, registration_lines: DataFrame) -> DataFrame:
     """One row per user with everything stored about them; lists without entries are empty.
 
-    Each table is cut to the users in question before it is grouped. Lists are as
+    What the tables hold is put together first, so that one cut to the users in question
+    and one grouping serve them all, in tasks with a fixed share of the rows. Lists are as
     long as one person's data, which is what the record is for.
     """
-    wanted = users.select(F.col("id").alias("user_id")).distinct()
-
-    def listed(rows: DataFrame, entry: Column, name: str) -> DataFrame:
-        return rows.join(wanted, "user_id", "left_semi").groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias(name))
-
     titles = sessions.select(F.col("id").alias("session_id"), "title")
-    votes = listed(participant_session.join(titles, "session_id", "left"), F.struct("session_id", "rating", "title"), "_votes")
-    events = listed(participant_event, F.col("event_id"), "_events")
-    lines = listed(registration_lines.withColumn("user_id", line_owner()).where("user_id is not null"),
-                   F.struct("line_id", "line"), "_lines")
-    told = user_info.select("user_id", F.lit(True).alias("_told")).distinct()
-    attends = participant.select(F.col("id").alias("user_id"), F.lit(True).alias("_attends")).distinct()
-    out = users.withColumnRenamed("id", "user_id")
-    for part in (told, attends, votes, events, lines):
-        out = out.join(part, "user_id", "left")
+    parts = [participant_session.join(titles, "session_id", "left").select("user_id", F.struct("session_id", "rating", "title").alias("_vote")),
+             participant_event.select("user_id", F.col("event_id").alias("_event")),
+             registration_lines.select(line_owner().alias("user_id"), F.struct("line_id", "line").alias("_line")),
+             user_info.select("user_id", F.lit(True).alias("_told")),
+             participant.select(F.col("id").alias("user_id"), F.lit(True).alias("_attends"))]
+    stored = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    n_users = users.count()
+    n_shares = shares(n_users, *[t.count() for t in (participant_session, participant_event, registration_lines, user_info, participant)])
+    people = users.withColumnRenamed("id", "user_id")
+    listed = lambda entry, name: F.sort_array(F.collect_list(entry)).alias(name)
+    found = rows_with_keys(stored, people, ["user_id"], n_users, n_shares).groupBy("user_id").agg(
+        listed("_vote", "_votes"), listed("_event", "_events"), listed("_line", "_lines"),
+        F.max("_told").alias("_told"), F.max("_attends").alias("_attends"))
+    out = people.repartition(n_shares, "user_id").join(found, "user_id", "left")
     return out.select(
         "user_id", "dtype", "first_name", "last_name", "email",
         F.coalesce("_told", F.lit(False)).alias("gets_digests"), F.coalesce("_attends", F.lit(False)).alias("is_participant"),

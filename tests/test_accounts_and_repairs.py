@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+from podium.operators import shares
 from podium.operators.recovery import quoted_fields
 from podium.operators.session_times import session_times, with_repaired_times
 from podium.plans import accounts, registrations, streams
@@ -47,6 +48,14 @@ def test_user_records(spark, scratch):
     assert {r["user_id"]: r["first_name"] for r in written} == {1: None, 2: "Bo"}
 
 
+def test_more_rows_are_grouped_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 10)
+    write_tables(spark, scratch, users=[(i, None, None, None, None) for i in range(100)], user_info=[], sessions=[],
+                 participant_session=[(i, 7, 5) for i in range(100)], participant_event=[], registration_lines=[])
+    records = accounts.export_user_data(spark, scratch)
+    assert records.count() == 100 and records.rdd.getNumPartitions() > 20
+
+
 def test_quoted_fields(spark):
     cases = {'a,"b,c", d ,,e,, \r': ["a", "b,c", "d", "", "e"], '"a ""b"" ",""': ['a "b"', ""], '\ufeff"1",2': ["1", "2"], "": [""],
              'a,"b': None, '"a"b,c': None, 'a"b,c"': ['a"b', 'c"'], ' "a,b"': ['"a', 'b"'], ",x": ["", "x"], '"' + "a" * 100_000: None,
