@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from podium.functions.times import ntz_micros, parse_schedule_time
 from podium.operators.outbox import with_message_ids
-from podium.operators.ranking import top_n_per_group
 
 PLACE_BLOCK = 1_000_000  # line ids that one task numbers at a time
+PAIRS_AT_A_TIME = 1_000_000  # that one task ranks
 
 
 def event_waiting_list(accepted: DataFrame, conf_events: DataFrame) -> DataFrame:
@@ -77,26 +79,56 @@ def agenda_messages(agendas: DataFrame, sessions: DataFrame, users: DataFrame, r
     return with_message_ids(bodies.join(people, "user_id").select("user_id", "email", "subject", "body"), "agenda", run_key)
 
 
+def _most_similar(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The first ``k`` rows of each session with their rank; rows come in any order.
+
+    What can't be among them is dropped as soon as ``PAIRS_AT_A_TIME`` rows have gathered.
+    """
+    def best(tables: list[pa.RecordBatch | pa.Table]) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.concat_tables([t if isinstance(t, pa.Table) else pa.Table.from_batches([t]) for t in tables])
+        session, other, similarity = (rows[c].to_numpy() for c in ("session_id", "related_session_id", "similarity"))
+        order = np.lexsort((other, -similarity, session))
+        session = session[order]
+        first = np.flatnonzero(np.append(True, session[1:] != session[:-1]))
+        rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
+        return rows.take(pa.array(order[rank < k])), rank[rank < k] + 1
+
+    held, new = [], 0
+    for batch in batches:
+        held.append(batch)
+        new += batch.num_rows
+        if new >= PAIRS_AT_A_TIME:
+            held, new = [best(held)[0]], 0
+    if any(t.num_rows for t in held):
+        rows, rank = best(held)
+        yield from rows.add_column(1, "rank", pa.array(rank.astype(np.int32))).to_batches()
+
+
 def related_sessions(participant_session: DataFrame, k: int = 5, block_sessions: int = 256) -> DataFrame:
     """For each session, the ``k`` others with the most similar audience (Jaccard).
 
     Only sessions that share a user are ever compared; pairs are counted
     inside each task before they are shuffled. The sessions of a busy user are
     dealt to blocks of about ``block_sessions``, and each pair of blocks is
-    joined by itself, so that one user's pairs spread over many tasks.
+    joined by itself, so that one user's pairs spread over many tasks. Pairs far
+    outnumber registrations, so these carry the sizes of their session's audience, and a
+    counted pair is shuffled only once more, to be ranked.
     """
     chosen = participant_session.select("user_id", "session_id").where("session_id is not null").distinct()
     sizes = chosen.groupBy("session_id").agg(F.count("user_id").alias("n"))
     blocks = chosen.groupBy("user_id").agg(F.ceil(F.count("*") / block_sessions).cast("int").alias("blocks"))
-    dealt = chosen.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64("session_id"), "blocks").cast("int"))
+    dealt = chosen.join(sizes, "session_id").join(blocks, "user_id").select(
+        "user_id", F.struct("session_id", "n").alias("one"), "blocks",
+        F.pmod(F.xxhash64("session_id"), "blocks").cast("int").alias("block"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (dealt.select("user_id", "session_id", "block", every.alias("other_block"))
-             .join(dealt.select("user_id", F.col("session_id").alias("other"), F.col("block").alias("other_block"), every.alias("block")),
+    pairs = (dealt.select("user_id", "one", "block", every.alias("other_block"))
+             .join(dealt.select("user_id", F.col("one").alias("other"), F.col("block").alias("other_block"), every.alias("block")),
                    ["user_id", "block", "other_block"])
-             .where("session_id < other").groupBy("session_id", "other").agg(F.count("*").alias("n_common")))
-    alike = (pairs.join(sizes, "session_id").join(sizes.select(F.col("session_id").alias("other"), F.col("n").alias("n_other")), "other")
-             .withColumn("similarity", F.col("n_common") / (F.col("n") + F.col("n_other") - F.col("n_common"))))
-    both = alike.select("session_id", F.col("other").alias("related_session_id"), "n_common", "similarity").unionByName(
-        alike.select(F.col("other").alias("session_id"), F.col("session_id").alias("related_session_id"), "n_common", "similarity"))
-    return top_n_per_group(both, ["session_id"], [F.desc("similarity"), F.asc("related_session_id")], k).select(
-        "session_id", "rank", "related_session_id", "n_common", "similarity")
+             .where("one.session_id < other.session_id").groupBy("one", "other").agg(F.count("*").alias("n_common")))
+    similarity = F.col("n_common") / (F.col("one.n") + F.col("other.n") - F.col("n_common"))
+    directions = F.explode(F.array(*[F.struct(F.col(f"{a}.session_id").alias("session_id"), F.col(f"{b}.session_id").alias("related_session_id"))
+                                     for a, b in (("one", "other"), ("other", "one"))]))
+    both = pairs.select(directions.alias("pair"), "n_common", similarity.alias("similarity")).select(
+        "pair.*", "n_common", "similarity").repartition("session_id")
+    return both.mapInArrow(lambda batches: _most_similar(batches, k),
+                           "session_id long, rank int, related_session_id long, n_common long, similarity double")

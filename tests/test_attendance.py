@@ -1,6 +1,7 @@
 import random
 
 import pandas as pd
+import pyarrow as pa
 
 from podium.operators import attendance as A
 from podium.operators.outbox import deliver_pending, delivery_state
@@ -63,6 +64,23 @@ def test_related_sessions_of_busy_users(spark):
     assert rows(A.related_sessions(votes, 3, block_sessions=7)) == expected
 
 
+def test_counted_pairs_of_sessions_meet_no_other_table(spark):
+    plan = A.related_sessions(table(spark, "participant_session", [(1, 10, 5), (1, 11, 5)]))._jdf.queryExecution().optimizedPlan().toString()
+    after_counting = plan[:plan.index("Aggregate")]
+    assert "Join" not in after_counting and "Window" not in after_counting
+
+
+def test_most_similar_sessions_whatever_order_they_come_in(monkeypatch):
+    monkeypatch.setattr(A, "PAIRS_AT_A_TIME", 20)
+    pairs = [(s, o, 1 + (s + o) % 3, ((s * o) % 5) / 5) for s in range(4) for o in range(40) if s != o]
+    mixed = sorted(pairs, key=lambda r: r[1] * 7 % 41)
+    columns = ["session_id", "related_session_id", "n_common", "similarity"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in mixed[at:at + 9]]) for at in range(0, len(mixed), 9)]
+    got = [tuple(r[c] for c in ("session_id", "rank", *columns[1:])) for b in A._most_similar(batches, 3) for r in b.to_pylist()]
+    best = [sorted((r for r in pairs if r[0] == s), key=lambda r: (-r[3], r[1]))[:3] for s in range(4)]
+    assert got == [(s, i + 1, *rest) for found in best for i, (s, *rest) in enumerate(found)]
+
+
 def test_erased_users_are_gone_and_stay_gone(spark, scratch):
     base = f"{scratch}/tables"
     given = {
