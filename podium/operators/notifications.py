@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from podium.functions.text import capitalize_first, fill_template
 from podium.functions.times import due_by, on_or_after_day_of, parse_schedule_time
 from podium.operators.outbox import with_message_ids
+from podium.operators.shares import shares
 
 DEFAULT_AS_OF = "2025-06-09 09:00:00"
 
@@ -33,8 +34,10 @@ def attendee_schedule(participant_session: DataFrame, sessions: DataFrame, conf_
 
     Repeated registrations repeat. The event side is joined first so that a
     filtered event list (due events) shrinks the sessions before the large
-    registration table is touched.
+    registration table is touched. Users meet their registrations in tasks that each
+    get a fixed share of both tables, however large these are.
     """
+    n_shares = shares(participant_session.count(), users.count())
     events = conf_events.select(F.col("id").alias("event_id"), F.col("title").alias("event_title"), "start_day")
     event_sessions = sessions.select(
         F.col("id").alias("session_id"), "event_id", F.col("title").alias("session_title"),
@@ -42,8 +45,8 @@ def attendee_schedule(participant_session: DataFrame, sessions: DataFrame, conf_
         parse_schedule_time("end_time").alias("end_time")).join(events, "event_id")
     people = users.select(F.col("id").alias("user_id"), "first_name", "email")
     return (participant_session.select("user_id", "session_id")
-            .join(event_sessions, "session_id")
-            .join(people, "user_id")
+            .join(event_sessions, "session_id").repartition(n_shares, "user_id")
+            .join(people.repartition(n_shares, "user_id"), "user_id")
             .select("user_id", "first_name", "email", "event_id", "event_title", "start_day",
                     "session_id", "session_title", "start_time", "end_time"))
 
@@ -82,9 +85,10 @@ def reminder_messages(reminders: DataFrame, run_key: str) -> DataFrame:
 
 
 def participant_contacts(users: DataFrame, participant: DataFrame) -> DataFrame:
-    """Past participants with names and addresses; repeated ids repeat."""
-    people = users.select(F.col("id").alias("user_id"), "first_name", "last_name", "email")
-    return participant.select(F.col("id").alias("user_id")).join(people, "user_id")
+    """Past participants with names and addresses; repeated ids repeat. Tasks get fixed shares of both tables."""
+    n_shares = shares(participant.count(), users.count())
+    people = users.select(F.col("id").alias("user_id"), "first_name", "last_name", "email").repartition(n_shares, "user_id")
+    return participant.select(F.col("id").alias("user_id")).repartition(n_shares, "user_id").join(people, "user_id")
 
 
 # Our announcement wording.

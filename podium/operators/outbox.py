@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, functions as F, types as T
 
+from podium.operators.shares import shares
 from podium.sources.snapshots import append, complete_versions, path_exists, read_or_empty, version_path, write_version
 
 OUTBOX_COLUMNS = ["message_id", "kind", "run_key", "user_id", "email", "subject", "body"]
@@ -67,10 +68,11 @@ def new_messages(messages: DataFrame, outbox_path: str) -> DataFrame:
     check lists and reads only those outbox partitions.
 
     Messages are far larger than the rows they are made from, so they are
-    dealt out by id before a task sorts any.
+    counted and dealt out by id, a fixed share to each task, before a task sorts any.
     """
     spark = messages.sparkSession
-    unique = messages.repartition("message_id").dropDuplicates(["message_id"])
+    n_tasks = max(spark.sparkContext.defaultParallelism, shares(messages.count()))
+    unique = messages.repartition(n_tasks, "message_id").dropDuplicates(["message_id"])
     if not path_exists(spark, outbox_path):
         return unique
     pairs = [(r["kind"], r["run_key"]) for r in messages.select("kind", "run_key").distinct().collect()]

@@ -1,7 +1,8 @@
 import datetime as dt
+import re
 
-from podium.operators import notifications as N
-from podium.operators.outbox import read_outbox, write_outbox
+from podium.operators import notifications as N, shares
+from podium.operators.outbox import new_messages, read_outbox, write_outbox
 from tests.conftest import table
 
 # People, addresses and events below are made up for the test.
@@ -76,3 +77,20 @@ def test_export_lines_round_trip(spark, data_root, scratch):
     got = sorted(next(csv.reader(io.StringIO(line, newline=""))) for line in lines)
     assert len(lines) == len(rows) and got == want
     assert len(spark.read.text(f"{scratch}/export").collect()) >= len(lines)
+
+
+def test_reminders_and_contacts_deal_fixed_shares_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
+    users = table(spark, "users", [(i, None, "A", "B", None) for i in range(4)])
+    votes = table(spark, "participant_session", [(i, 7, 5) for i in range(4)])
+    schedule = N.attendee_schedule(votes, table(spark, "sessions", []), table(spark, "conf_events", []), users)
+    contacts = N.participant_contacts(users, table(spark, "participant", [(i,) for i in range(4)]))
+    for rows in (schedule, contacts):
+        assert re.search(r"RepartitionByExpression \[user_id#\d+L?\], 9", rows._jdf.queryExecution().analyzed().toString())
+
+
+def test_outbox_deals_fixed_shares_of_messages_to_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
+    messages = spark.range(20).selectExpr("cast(id as string) as message_id")
+    new = new_messages(messages, f"{scratch}/outbox")
+    assert re.search(r"RepartitionByExpression \[message_id#\d+\], 21", new._jdf.queryExecution().analyzed().toString())
